@@ -93,6 +93,50 @@ def number_member(obj: Column, key: str) -> Column:
     return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
 
 
+def attach_parsed(df, body: str = "body", keys=(), prefix: str = "_m_"):
+    """Parse each body once: adds ``_val`` (the single JSON value), ``_kind``, ``_obj``
+    (the value when it is an object) and one variant column per member in ``keys``.
+
+    The columns are produced by a one-row ``inline`` generator. Filters on anything
+    derived from them stay above it, so the optimizer never copies the parse into a
+    pushed-down filter, and every body is parsed exactly once.
+    """
+    b = F.col(body)
+    val = json_value(b)
+    kind = (F.when(b.isNull(), F.lit("absent")).when(val.isNull(), F.lit("malformed"))
+            .when(is_object_text(b), F.lit("object")).otherwise(F.lit("not_object")))
+    obj = F.when(val.isNotNull() & is_object_text(b), val)
+    parsed = [val.alias("_val"), kind.alias("_kind"), obj.alias("_obj")]
+    out = df.select("*", F.inline(F.array(F.struct(*parsed))))
+    if keys:
+        members = [field(F.col("_obj"), k).alias(prefix + k) for k in keys]
+        out = out.select("*", F.inline(F.array(F.struct(*members))))
+    return out
+
+
+def with_members(df, obj: Column, keys, prefix: str = "_m_"):
+    """Adds one variant column per member (``prefix + key``), so each member is looked
+    up once and later expressions read the column instead of repeating the lookup."""
+    for k in keys:
+        df = df.withColumn(prefix + k, field(obj, k))
+    return df
+
+
+def text_or_default_of(value: Column, default: str | None) -> Column:
+    """:func:`text_or_default` for a member already extracted with :func:`field`."""
+    return F.when(value.isNull(), F.lit(default)).otherwise(as_text(value))
+
+
+def string_of(value: Column) -> Column:
+    """The member when it is a JSON string, else NULL."""
+    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
+
+
+def number_of(value: Column) -> Column:
+    """The member as a double when it is a JSON number, else NULL."""
+    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+
+
 def key_count(body: Column) -> Column:
     """Number of top-level keys of a valid object body."""
     return F.size(F.json_object_keys(body))

@@ -40,10 +40,10 @@ def requests_on(spark: SparkSession, base: str, routes) -> DataFrame:
 
 def classify_bodies(requests: DataFrame) -> DataFrame:
     """Adds body_kind and key_count to each request."""
-    kind = J.body_kind(F.col("body"))
-    return (requests.withColumn("body_kind", kind)
-            .withColumn("key_count", F.when(F.col("body_kind") == "object", J.key_count(F.col("body")))
-                        .cast("int")))
+    parsed = J.attach_parsed(requests)
+    return (parsed.withColumn("body_kind", F.col("_kind"))
+            .withColumn("key_count", F.when(F.col("_kind") == "object", J.key_count(F.col("body"))).cast("int"))
+            .drop("_val", "_kind", "_obj"))
 
 
 def request_body_parsing(spark: SparkSession, base: str) -> DataFrame:
@@ -55,13 +55,12 @@ def request_body_parsing(spark: SparkSession, base: str) -> DataFrame:
 
 def api_tickets(requests: DataFrame) -> DataFrame:
     """Tickets from API requests whose body is one JSON object; fixed defaults."""
-    obj = J.json_object(F.col("body"))
-    return (requests.where(F.col("route") == TICKETS_ROUTE)
-            .withColumn("_obj", obj).where(F.col("_obj").isNotNull())
+    parsed = J.attach_parsed(requests.where(F.col("route") == TICKETS_ROUTE), keys=["name", "issue"])
+    return (parsed.where(F.col("_obj").isNotNull())
             .select("seq",
                     stable_id("ticket", F.lit(TICKETS_ROUTE), F.col("seq")).alias("ticket_id"),
-                    J.text_or_default(F.col("_obj"), "name", "Unknown").alias("customer_name"),
-                    J.text_or_default(F.col("_obj"), "issue", "No description").alias("issue_description"),
+                    J.text_or_default_of(F.col("_m_name"), "Unknown").alias("customer_name"),
+                    J.text_or_default_of(F.col("_m_issue"), "No description").alias("issue_description"),
                     F.lit("Open").alias("status")))
 
 
@@ -74,30 +73,30 @@ def api_ticket_intake(spark: SparkSession, base: str) -> DataFrame:
 PORTAL_REQUIRED = ("customer_name", "issue")
 
 
-def missing_keys(obj: Column, keys) -> Column:
-    """The absent keys among ``keys``, in that order."""
-    return F.array_compact(F.array(*[F.when(~J.present(obj, k), F.lit(k)) for k in keys]))
+def missing_members(keys, prefix: str = "_m_") -> Column:
+    """The absent keys among ``keys`` (members attached by ``attach_parsed``), in order."""
+    return F.array_compact(F.array(*[F.when(F.col(prefix + k).isNull(), F.lit(k)) for k in keys]))
+
+
+def portal_status(kind: Column) -> Column:
+    return (F.when(kind != "object", F.lit(500))
+            .when(F.size(missing_members(PORTAL_REQUIRED)) > 0, F.lit(400)).otherwise(F.lit(200)))
 
 
 def portal_tickets(requests: DataFrame) -> DataFrame:
     """Every portal request with status 200, 400 (missing keys) or 500 (not an object)."""
-    obj = F.col("_obj")
-    missing = missing_keys(obj, PORTAL_REQUIRED)
-    status = (F.when(obj.isNull(), F.lit(500))
-              .when(F.size(F.col("missing")) > 0, F.lit(400))
-              .otherwise(F.lit(200)))
+    parsed = J.attach_parsed(requests.where(F.col("route") == PORTAL_ROUTE),
+                             keys=["customer_name", "issue", "priority"])
+    status = portal_status(F.col("_kind")).cast("int")
     accepted = F.col("status_code") == 200
-    return (requests.where(F.col("route") == PORTAL_ROUTE)
-            .withColumn("_obj", J.json_object(F.col("body")))
-            .withColumn("missing", F.when(obj.isNull(), F.array().cast("array<string>")).otherwise(missing))
-            .withColumn("status_code", status)
-            .withColumn("missing", F.when(F.col("status_code") == 400, F.col("missing"))
-                        .otherwise(F.array().cast("array<string>")))
-            .select("seq", "status_code", "missing",
+    return (parsed.withColumn("status_code", status)
+            .select("seq", "status_code",
+                    F.when(F.col("status_code") == 400, missing_members(PORTAL_REQUIRED))
+                    .otherwise(F.array().cast("array<string>")).alias("missing"),
                     F.when(accepted, stable_id("ticket", F.lit(PORTAL_ROUTE), F.col("seq"))).alias("ticket_id"),
-                    F.when(accepted, J.as_text(J.field(obj, "customer_name"))).alias("customer_name"),
-                    F.when(accepted, J.as_text(J.field(obj, "issue"))).alias("issue"),
-                    F.when(accepted, J.text_or_default(obj, "priority", "Normal")).alias("priority")))
+                    F.when(accepted, J.as_text(F.col("_m_customer_name"))).alias("customer_name"),
+                    F.when(accepted, J.as_text(F.col("_m_issue"))).alias("issue"),
+                    F.when(accepted, J.text_or_default_of(F.col("_m_priority"), "Normal")).alias("priority")))
 
 
 def portal_ticket_intake(spark: SparkSession, base: str) -> DataFrame:
@@ -127,20 +126,17 @@ def ticket_table_union(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_ticket_customers(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
-    """The ``n`` names with most tickets; ties by name in code-point order."""
+    """The ``n`` names with most tickets; ties by name in code-point order (Spark
+    compares strings by their UTF-8 bytes, which is code-point order)."""
     tickets = ticket_table_union(spark, base).where(F.col("customer_name").isNotNull())
     counts = tickets.groupBy("customer_name").agg(
         F.count("*").alias("tickets"),
         F.count(F.when(F.col("source") == "api", 1)).alias("api_tickets"),
         F.count(F.when(F.col("source") == "portal", 1)).alias("portal_tickets"))
-    return _top_n(counts, [F.desc("tickets"), F.asc("customer_name")], n) \
+    return top_n(counts, [F.desc("tickets"), F.asc("customer_name")], n) \
         .select("rank", "customer_name", "tickets", "api_tickets", "portal_tickets")
 
 
-def _top_n(df: DataFrame, order, n: int) -> DataFrame:
-    return top_n(df, order, n)
-
-
 def distinct_ticket_customers_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     reqs = requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE])
     tickets = ticket_rows(reqs).join(reqs.select("seq", "received_at"), "seq")
@@ -151,26 +147,29 @@ def distinct_ticket_customers_approx(spark: SparkSession, base: str, rsd: float
 
 # ---------------------------------------------------------------- alerts
 
+def _not_text(member: Column) -> Column:
+    """A member that is present but not a JSON string (null included)."""
+    return member.isNotNull() & ~(F.coalesce(J.is_string(member), F.lit(False)) & ~J.is_json_null(member))
+
+
+def alert_status(body: Column, kind: Column) -> Column:
+    """200 or 500; a null body counts as an empty object."""
+    bad = _not_text(F.col("_m_subject")) | _not_text(F.col("_m_message"))
+    return F.when(body.isNull(), F.lit(200)).when((kind != "object") | bad, F.lit(500)).otherwise(F.lit(200))
+
+
 def alert_outcomes(requests: DataFrame, topic: str = DEFAULT_TOPIC,
                    default_message: str = DEFAULT_ALERT_MESSAGE) -> DataFrame:
     """Every alert request with status 200 or 500; accepted ones carry the alert."""
-    body = F.coalesce(F.col("body"), F.lit("{}"))
-    obj = F.col("_obj")
-
-    def bad_member(key: str) -> Column:
-        value = J.field(obj, key)
-        return value.isNotNull() & ~(F.coalesce(J.is_string(value), F.lit(False)) & ~J.is_json_null(value))
-
-    ok = obj.isNotNull() & ~bad_member("subject") & ~bad_member("message")
-    subject = F.substring(J.text_or_default(obj, "subject", DEFAULT_ALERT_SUBJECT), 1, MAX_SUBJECT_CHARS)
-    return (requests.where(F.col("route") == ALERTS_ROUTE)
-            .withColumn("_obj", J.json_object(body))
-            .withColumn("status_code", F.when(ok, F.lit(200)).otherwise(F.lit(500)))
+    parsed = J.attach_parsed(requests.where(F.col("route") == ALERTS_ROUTE), keys=["subject", "message"])
+    ok = F.col("status_code") == 200
+    subject = F.substring(J.text_or_default_of(F.col("_m_subject"), DEFAULT_ALERT_SUBJECT), 1, MAX_SUBJECT_CHARS)
+    return (parsed.withColumn("status_code", alert_status(F.col("body"), F.col("_kind")).cast("int"))
             .select("seq", "received_at", "status_code",
                     F.when(ok, F.lit(topic)).alias("topic"),
                     F.when(ok, stable_id("alert", F.lit(topic), F.col("seq"))).alias("message_id"),
                     F.when(ok, subject).alias("subject"),
-                    F.when(ok, J.text_or_default(obj, "message", default_message)).alias("message")))
+                    F.when(ok, J.text_or_default_of(F.col("_m_message"), default_message)).alias("message")))
 
 
 def build_alerts(requests: DataFrame, topic: str = DEFAULT_TOPIC,
@@ -186,12 +185,15 @@ def alert_broadcast(spark: SparkSession, base: str, topic: str = DEFAULT_TOPIC,
 
 # ---------------------------------------------------------------- outcomes
 
+OUTCOME_MEMBERS = ("customer_name", "issue", "subject", "message", "document_id", "question")
+
+
 def ask_document_ids(requests: DataFrame) -> DataFrame:
-    """Ask requests with the requested id when it is a non-empty string, else NULL."""
-    obj = J.json_object(F.col("body"))
-    doc_id = J.string_member(obj, "document_id")
-    return requests.withColumn("_obj", obj).withColumn(
-        "document_id", F.when(doc_id != F.lit(""), doc_id))
+    """Requests parsed once, with ``document_id`` (a non-empty string, else NULL) and
+    the raw ``question`` member."""
+    parsed = J.attach_parsed(requests, keys=OUTCOME_MEMBERS)
+    doc_id = J.string_of(F.col("_m_document_id"))
+    return parsed.withColumn("document_id", F.when(doc_id != F.lit(""), doc_id))
 
 
 def outcomes(requests: DataFrame, docs: DataFrame | None = None) -> DataFrame:
@@ -200,46 +202,36 @@ def outcomes(requests: DataFrame, docs: DataFrame | None = None) -> DataFrame:
     ``docs`` needs only a ``document_id`` column and is required when ask routes are
     present; the lookup is a left join of the requests to the distinct known ids.
     """
-    reqs = ask_document_ids(requests.withColumn("_kind", J.body_kind(F.col("body"))))
+    reqs = ask_document_ids(requests)
     if docs is None:
         joined = reqs.withColumn("_found", F.lit(None).cast("boolean"))
     else:
         known = docs.select(F.col("document_id").alias("_known")).distinct()
         joined = (reqs.join(known, reqs.document_id == known._known, "left")
                   .withColumn("_found", F.col("_known").isNotNull()).drop("_known"))
-    obj = F.col("_obj")
     kind = F.col("_kind")
     is_obj = kind == "object"
-
-    alert_obj = J.json_object(F.coalesce(F.col("body"), F.lit("{}")))
-
-    def bad_alert_member(key: str) -> Column:
-        value = J.field(alert_obj, key)
-        return value.isNotNull() & ~(F.coalesce(J.is_string(value), F.lit(False)) & ~J.is_json_null(value))
-
     route = F.col("route")
     status = (F.when(route == TICKETS_ROUTE, F.when(is_obj, 200).otherwise(500))
-              .when(route == PORTAL_ROUTE,
-                    F.when(~is_obj, 500)
-                    .when(F.size(missing_keys(obj, PORTAL_REQUIRED)) > 0, 400).otherwise(200))
-              .when(route == ALERTS_ROUTE,
-                    F.when(alert_obj.isNull() | bad_alert_member("subject") | bad_alert_member("message"), 500)
-                    .otherwise(200))
+              .when(route == PORTAL_ROUTE, portal_status(kind))
+              .when(route == ALERTS_ROUTE, alert_status(F.col("body"), kind))
               .when(route.isin(*ASK_ROUTES),
                     F.when(~is_obj | F.col("document_id").isNull(), 500)
                     .when(~F.coalesce(F.col("_found"), F.lit(False)), 404).otherwise(200))
               .when(route == ANALYZE_ROUTE,
                     F.when(kind.isin("absent", "malformed"), 400).when(~is_obj, 500).otherwise(200)))
-    error = (F.when(F.col("status_code") == 200, F.lit(None).cast("string"))
-             .when((F.col("status_code") == 500) & route.isin(PORTAL_ROUTE, SUPPORT_ROUTE), F.lit(MASKED_ERROR))
-             .when(F.col("status_code") == 404,
+    code = F.col("status_code")
+    error = (F.when(code == 200, F.lit(None).cast("string"))
+             .when((code == 500) & route.isin(PORTAL_ROUTE, SUPPORT_ROUTE), F.lit(MASKED_ERROR))
+             .when(code == 404,
                    F.when(route == COPILOT_ROUTE, F.lit("Document not found in database."))
                    .otherwise(F.lit("Document not found.")))
-             .when((F.col("status_code") == 400) & (route == PORTAL_ROUTE),
+             .when((code == 400) & (route == PORTAL_ROUTE),
                    F.concat(F.lit("Missing required field(s): "),
-                            F.array_join(missing_keys(obj, PORTAL_REQUIRED), ", ")))
-             .when(F.col("status_code") == 400, F.lit("Request body is missing or is not valid JSON."))
+                            F.array_join(missing_members(PORTAL_REQUIRED), ", ")))
+             .when(code == 400, F.lit("Request body is missing or is not valid JSON."))
              .when(route.isin(*ASK_ROUTES) & is_obj, F.lit("document_id must be a non-empty string."))
+             .when((route == ALERTS_ROUTE) & is_obj, F.lit("subject and message must be strings."))
              .otherwise(F.lit("Request body is not a valid JSON object.")))
     return (joined.withColumn("status_code", status.cast("int"))
             .withColumn("error", error)

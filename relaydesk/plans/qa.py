@@ -68,8 +68,7 @@ def ask_requests(requests: DataFrame) -> DataFrame:
     """Ask requests with an object body and a non-empty string document_id."""
     reqs = ask_document_ids(requests.where(F.col("route").isin(*ASK_ROUTES)))
     return (reqs.where(F.col("document_id").isNotNull())
-            .select("seq", "route", "received_at", "document_id",
-                    J.as_text(J.field(F.col("_obj"), "question")).alias("question")))
+            .select("seq", "route", "received_at", "document_id", J.as_text(F.col("_m_question")).alias("question")))
 
 
 def lookup(asks: DataFrame, docs: DataFrame) -> DataFrame:

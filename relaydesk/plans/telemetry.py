@@ -20,31 +20,29 @@ ISO_SECONDS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 ALERT_PREFIX = "TACTICAL ALERT: Anomaly Detected! Score: "
 
 
-def _bad_key(obj: Column, key: str, value: Column) -> Column:
-    raw = J.field(obj, key)
+def _bad_key(raw: Column, value: Column) -> Column:
+    """A history key that is null, '' or was sent as something other than a string."""
     not_string = raw.isNotNull() & ~(J.is_string(raw) & ~J.is_json_null(raw))
     return value.isNull() | (value == F.lit("")) | not_string
 
 
 # ---------------------------------------------------------------- activity
 
+ACTIVITY_FIELDS = (("athlete_id", "athlete", "Unknown"), ("training_timestamp", "timestamp", UNDATED),
+                   ("activity", "activity", "N/A"), ("status", "status", "Processed"))
+
+
 def normalize_activity(messages: DataFrame) -> DataFrame:
     """Every message renamed and defaulted, with ``error`` malformed / bad_key / null."""
     obj = F.col("_obj")
-    fields = {
-        "athlete_id": J.text_or_default(obj, "athlete", "Unknown"),
-        "training_timestamp": J.text_or_default(obj, "timestamp", UNDATED),
-        "activity": J.text_or_default(obj, "activity", "N/A"),
-        "status": J.text_or_default(obj, "status", "Processed"),
-    }
+    df = J.attach_parsed(messages, keys=[key for _, key, _ in ACTIVITY_FIELDS])
     ok = obj.isNotNull()
-    df = messages.withColumn("_obj", J.json_object(F.col("body")))
-    for name, expr in fields.items():
-        df = df.withColumn(name, F.when(ok, expr))
+    for name, key, default in ACTIVITY_FIELDS:
+        df = df.withColumn(name, F.when(ok, J.text_or_default_of(F.col("_m_" + key), default)))
     error = (F.when(~ok, F.lit("malformed"))
-             .when(_bad_key(obj, "athlete", F.col("athlete_id")) |
-                   _bad_key(obj, "timestamp", F.col("training_timestamp")), F.lit("bad_key")))
-    return df.withColumn("error", error).drop("_obj")
+             .when(_bad_key(F.col("_m_athlete"), F.col("athlete_id")) |
+                   _bad_key(F.col("_m_timestamp"), F.col("training_timestamp")), F.lit("bad_key")))
+    return df.withColumn("error", error).drop("_val", "_kind", "_obj", *["_m_" + key for _, key, _ in ACTIVITY_FIELDS])
 
 
 def activity_normalization(spark: SparkSession, base: str) -> DataFrame:
@@ -72,21 +70,18 @@ VITALS_REQUIRED = ("athlete", "timestamp", "hr", "pace")
 def validate_vitals(messages: DataFrame) -> DataFrame:
     """Every message with typed fields and ``error`` malformed / missing / invalid / null."""
     obj = F.col("_obj")
-    athlete = J.string_member(obj, "athlete")
-    timestamp = J.string_member(obj, "timestamp")
-    hr = J.number_member(obj, "hr")
-    pace = J.number_member(obj, "pace")
+    df = J.attach_parsed(messages, keys=VITALS_REQUIRED)
+    m = {k: F.col("_m_" + k) for k in VITALS_REQUIRED}
+    df = (df.withColumn("athlete", J.string_of(m["athlete"])).withColumn("timestamp", J.string_of(m["timestamp"]))
+          .withColumn("hr", J.number_of(m["hr"])).withColumn("pace", J.number_of(m["pace"])))
     any_missing = F.lit(False)
     for k in VITALS_REQUIRED:
-        any_missing = any_missing | ~J.present(obj, k)
-    invalid = (F.coalesce(athlete, F.lit("")) == "") | (F.coalesce(timestamp, F.lit("")) == "") \
-        | hr.isNull() | pace.isNull()
+        any_missing = any_missing | m[k].isNull()
+    invalid = (F.coalesce(F.col("athlete"), F.lit("")) == "") | (F.coalesce(F.col("timestamp"), F.lit("")) == "") \
+        | F.col("hr").isNull() | F.col("pace").isNull()
     error = (F.when(obj.isNull(), F.lit("malformed")).when(any_missing, F.lit("missing"))
              .when(invalid, F.lit("invalid")))
-    return (messages.withColumn("_obj", J.json_object(F.col("body")))
-            .withColumn("athlete", athlete).withColumn("timestamp", timestamp)
-            .withColumn("hr", hr).withColumn("pace", pace)
-            .withColumn("error", error).drop("_obj"))
+    return df.withColumn("error", error).drop("_val", "_kind", "_obj", *["_m_" + k for k in VITALS_REQUIRED])
 
 
 def vitals_validation(spark: SparkSession, base: str) -> DataFrame:

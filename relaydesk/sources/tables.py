@@ -32,9 +32,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def drop_copies(df: DataFrame, name: str) -> DataFrame:
-    """Keep one row of each group of capture copies of table ``name``."""
-    keys = COPY_KEYS.get(name)
-    return df.dropDuplicates(keys) if keys else df
+    """Keep one row of each group of capture copies of table ``name``.
+
+    Copies are identical rows, so this is a plain ``distinct()``: a hash aggregate
+    that also drops copies map-side before the shuffle. (``dropDuplicates(keys)``
+    would plan a sort-based aggregate with ``first()`` over every other column.)
+    """
+    return df.distinct() if name in COPY_KEYS else df
 
 
 def read_events(spark: SparkSession, base: str, name: str) -> DataFrame:
