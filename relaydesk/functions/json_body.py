@@ -2,9 +2,11 @@
 
 A body is accepted only when it is exactly one JSON value, with JSON white space
 (space, tab, CR, LF) allowed around it. Spark's variant parser stops after the first
-value and ignores anything behind it, so the check parses two wrappers instead:
+value and ignores anything behind it, so the check parses wrappers instead:
 ``[body]`` must be an array of exactly one element, and ``{"k":body}`` must parse.
-Text after the value either adds elements or breaks one of the two wrappers.
+Text after the value either adds elements or breaks one of the two wrappers. Text
+that survives the first wrapper must start with ``]``, so the second parse runs only
+for bodies that contain a ``]`` at all.
 
 Keys keep the difference between absent and null: :func:`field` is SQL NULL for an
 absent key and a variant null for ``"key": null``.
@@ -23,8 +25,9 @@ def json_value(body: Column) -> Column:
     as_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
     first = F.try_variant_get(as_array, "$[0]", "variant")
     second = F.try_variant_get(as_array, "$[1]", "variant")
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), body, F.lit("}")))
-    return F.when(first.isNotNull() & second.isNull() & as_member.isNotNull(), first)
+    member_ok = F.when(F.instr(body, "]") == 0, F.lit(True)).otherwise(
+        F.try_parse_json(F.concat(F.lit('{"k":'), body, F.lit("}"))).isNotNull())
+    return F.when(first.isNotNull() & second.isNull() & member_ok, first)
 
 
 def is_object_text(body: Column) -> Column:

@@ -4,15 +4,19 @@ Spark has no as-of join, and joining every left row to every right row of its ke
 grows with the product of the two. This operator stays linear and tolerates hot keys
 by cutting time into buckets:
 
-1. the right side is reduced to its latest row per (key, bucket) with a partial
-   aggregate, and a window over that small (key, bucket) table carries the latest
-   row of all earlier buckets forward;
-2. within each (key, bucket), left and right rows are merged by one window ordered by
-   time, right rows first on ties, so a left row sees the latest right row so far;
-3. a left row with no right row earlier in its own bucket takes the carried row.
+1. left and right rows are merged by one window per (key, bucket), ordered by time
+   with right rows first on ties, so each left row sees the latest right row so far
+   in its own bucket;
+2. the right side is reduced to its latest row per (key, bucket) with a partial
+   aggregate; a window over that small table, plus the buckets of left rows that
+   found nothing in their own bucket, carries the latest row of all earlier buckets
+   forward (only this table is partitioned by key alone, and it holds one row per
+   key and bucket however many rows the key has);
+3. those left rows take the carried row.
 
-Only the summary table is partitioned by key alone, and it holds one row per key and
-bucket, however many rows the key has.
+The left side is read once: every left row, with all its columns, travels through
+the merge. Left rows with a NULL key get a key of their own that matches nothing, so
+they spread across tasks instead of meeting in one.
 """
 
 from __future__ import annotations
@@ -27,40 +31,46 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     """``left`` plus ``right_values`` of the right row with the same ``key`` and the largest
     ``(right_time, *right_order)`` whose ``right_time <= left_time`` (NULL when none).
 
-    ``left_id`` must identify left rows. Rows with a NULL key match nothing.
+    ``left_id`` must identify left rows. Rows with a NULL key or time match nothing.
     """
     def bucket(col: str):
         return F.floor(F.unix_micros(F.col(col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
     packed_fields = list(dict.fromkeys([right_time, *right_order, *right_values]))
-    r = (right.where(F.col(key).isNotNull())
-         .select(F.col(key).alias("_k"), bucket(right_time).alias("_b"),
-                 F.struct(*[F.col(c) for c in packed_fields]).alias("_img")))
-    l_keys = (left.where(F.col(key).isNotNull())
-              .select(F.col(left_id).alias("_id"), F.col(key).alias("_k"),
-                      F.col(left_time).alias("_t"), bucket(left_time).alias("_b")))
+    img_type = right.select(F.struct(*[F.col(c) for c in packed_fields]).alias("i")).schema["i"].dataType
+    row_type = left.select(F.struct(*[F.col(c) for c in left.columns]).alias("r")).schema["r"].dataType
 
-    # 1. latest right row per (key, bucket), and the latest of all earlier buckets.
-    per_bucket = r.groupBy("_k", "_b").agg(F.max("_img").alias("_in_bucket"))
-    buckets = l_keys.select("_k", "_b").distinct().unionByName(per_bucket.select("_k", "_b")).distinct()
-    carry_w = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (buckets.join(per_bucket, ["_k", "_b"], "left")
-               .select("_k", "_b", F.max("_in_bucket").over(carry_w).alias("_carry")))
+    usable = F.col(key).isNotNull() & F.col(left_time).isNotNull()
+    l_key = F.struct(F.when(usable, F.lit(0)).otherwise(F.lit(1)).alias("orphan"),
+                     F.when(usable, F.col(key).cast("string"))
+                     .otherwise(F.col(left_id).cast("string")).alias("k"))
+    lefts = left.select(l_key.alias("_k"), F.coalesce(bucket(left_time), F.lit(0)).alias("_b"),
+                        F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
+                        F.struct(*[F.col(c) for c in left.columns]).alias("_row"),
+                        F.lit(None).cast(img_type).alias("_img"))
+    r = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull())
+    rights = r.select(F.struct(F.lit(0).alias("orphan"), F.col(key).cast("string").alias("k")).alias("_k"),
+                      bucket(right_time).alias("_b"), F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
+                      F.lit(None).cast(row_type).alias("_row"),
+                      F.struct(*[F.col(c) for c in packed_fields]).alias("_img"))
 
-    # 2. merge left and right rows inside each (key, bucket).
-    merged = (l_keys.select("_k", "_b", F.col("_t"), F.lit(1).alias("_side"), "_id",
-                            F.lit(None).cast(r.schema["_img"].dataType).alias("_img"))
-              .unionByName(r.select("_k", "_b", F.col(f"_img.{right_time}").alias("_t"),
-                                    F.lit(0).alias("_side"),
-                                    F.lit(None).cast(l_keys.schema["_id"].dataType).alias("_id"),
-                                    "_img")))
+    # 1. merge inside each (key, bucket).
     seen_w = (Window.partitionBy("_k", "_b").orderBy("_t", "_side")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (merged.withColumn("_seen", F.max("_img").over(seen_w))
-               .where(F.col("_side") == 1)
-               .join(carried, ["_k", "_b"], "left")
-               .select(F.col("_id"), F.coalesce("_seen", "_carry").alias("_match")))
+    merged = (lefts.unionByName(rights).withColumn("_seen", F.max("_img").over(seen_w))
+              .where(F.col("_side") == 1).select("_k", "_b", "_row", "_seen"))
+
+    # 2. latest right row per (key, bucket), carried to later buckets.
+    per_bucket = rights.groupBy("_k", "_b").agg(F.max("_img").alias("_in_bucket"))
+    wanting = merged.where(F.col("_seen").isNull() & (F.col("_k.orphan") == 0)).select("_k", "_b").distinct()
+    carry_w = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (per_bucket.unionByName(wanting.withColumn("_in_bucket", F.lit(None).cast(img_type)))
+               .groupBy("_k", "_b").agg(F.max("_in_bucket").alias("_in_bucket"))
+               .select("_k", "_b", F.max("_in_bucket").over(carry_w).alias("_carry")))
 
-    # 3. attach the matched right values to every left row.
-    out = left.join(matched, left[left_id] == matched["_id"], "left").drop("_id")
-    return out.select(*left.columns, *[F.col(f"_match.{c}").alias(c) for c in right_values]).drop("_match")
+    # 3. left rows with nothing in their own bucket take the carried row. The merge is
+    # already partitioned by (key, bucket), so this join does not move it again.
+    out = (merged.join(carried, ["_k", "_b"], "left")
+           .select("_row", F.coalesce("_seen", "_carry").alias("_match")))
+    return out.select(*[F.col(f"_row.{c}").alias(c) for c in left.columns],
+                      *[F.col(f"_match.{c}").alias(c) for c in right_values])
