@@ -160,23 +160,26 @@ def document_sentences(docs: DataFrame) -> DataFrame:
         lambda s: F.struct(s.alias("text"), F.array_distinct(X.words(s)).alias("words"))).alias("sents"))
 
 
-def answer_extractively(asks: DataFrame, docs: DataFrame, min_overlap: int = 1,
-                        fallback: str = NOT_FOUND_REPLY) -> DataFrame:
-    """One answer per found question: the earliest sentence with the largest word
-    overlap, or ``fallback`` when that overlap is below ``min_overlap``."""
-    needed = docs.join(asks.select("document_id").distinct(), "document_id", "left_semi")
-    sents = document_sentences(needed)
-    found = asks.join(sents, "document_id", "inner")
-    qwords = F.array_distinct(X.words(F.col("question")))
-    scored = F.transform("sents", lambda s, i: F.struct(
+def best_sentence(sents, question, min_overlap: int = 1, fallback: str = NOT_FOUND_REPLY):
+    """``(overlap, answer)`` columns: the earliest sentence sharing the most distinct
+    words with the question, or ``fallback`` below ``min_overlap``."""
+    qwords = F.array_distinct(X.words(question))
+    scored = F.transform(sents, lambda s, i: F.struct(
         F.size(F.array_intersect(qwords, s["words"])).alias("overlap"), (-i).alias("neg_pos"),
         s["text"].alias("text")))
     best = F.array_max(scored)
     overlap = F.coalesce(best["overlap"], F.lit(0)).cast("int")
-    return (found.withColumn("_best", best)
-            .select("seq", "route", "received_at", "document_id", "question",
-                    F.coalesce(F.col("_best.overlap"), F.lit(0)).cast("int").alias("overlap"),
-                    F.when(overlap >= min_overlap, F.col("_best.text")).otherwise(F.lit(fallback)).alias("answer")))
+    return overlap, F.when(overlap >= min_overlap, best["text"]).otherwise(F.lit(fallback))
+
+
+def answer_extractively(asks: DataFrame, docs: DataFrame, min_overlap: int = 1,
+                        fallback: str = NOT_FOUND_REPLY) -> DataFrame:
+    """One answer per question whose document exists. Every document is split into
+    sentences once, on its own row, and joined to its questions by id."""
+    found = asks.join(document_sentences(docs), "document_id", "inner")
+    overlap, answer = best_sentence(F.col("sents"), F.col("question"), min_overlap, fallback)
+    return found.select("seq", "route", "received_at", "document_id", "question",
+                        overlap.alias("overlap"), answer.alias("answer"))
 
 
 def extractive_answers(spark: SparkSession, base: str, min_overlap: int = 1) -> DataFrame:
@@ -208,21 +211,35 @@ def guardrail_enforcement(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- per-route responses
 
 def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
-    """Every ask request: status, id, guarded answer and refusal flag."""
-    reqs = requests.where(F.col("route").isin(*ASK_ROUTES))
-    status = outcomes(reqs, docs.select("document_id")).select("seq", "route", "received_at", "status_code",
-                                                                 "error", "document_id")
-    answers = answer_extractively(ask_requests(reqs), docs)
-    guarded_answers = enforce_guardrails(answers.where(F.col("route") == SUPPORT_ROUTE))
-    plain = (answers.where(F.col("route") == COPILOT_ROUTE)
-             .withColumn("rule_id", F.lit(None).cast("string")).withColumn("refused", F.lit(False)))
-    final = plain.unionByName(guarded_answers).select("seq", "answer", "refused", "rule_id")
+    """Every ask request: status, id, guarded answer and refusal flag.
+
+    Bodies are parsed once and each request is joined once to the per-document
+    sentence table, which decides both 404 and the answer.
+    """
+    parsed = ask_document_ids(requests.where(F.col("route").isin(*ASK_ROUTES)))
+    sents = document_sentences(docs).withColumn("_found", F.lit(True))
+    joined = parsed.join(sents, "document_id", "left")
+    status = (F.when((F.col("_kind") != "object") | F.col("document_id").isNull(), F.lit(500))
+              .when(F.col("_found").isNull(), F.lit(404)).otherwise(F.lit(200)))
+    question = J.as_text(F.col("_m_question"))
+    overlap, answer = best_sentence(F.col("sents"), question)
+    rows = joined.select("seq", "route", "received_at", "document_id", status.cast("int").alias("status_code"),
+                         question.alias("question"), overlap.alias("overlap"), answer.alias("answer"))
+    ruled = enforce_guardrails(rows.withColumn("_plain", F.col("answer")))
+    is_support = F.col("route") == SUPPORT_ROUTE
     ok = F.col("status_code") == 200
-    return (status.join(final, "seq", "left")
-            .select("seq", "route", "received_at", "status_code", "error",
-                    F.when(F.col("status_code").isin(200, 404), F.col("document_id")).alias("document_id"),
-                    F.when(ok, F.col("refused")).alias("refused"),
-                    F.when(ok, F.col("answer")).alias("answer"), "rule_id"))
+    error = (F.when(ok, F.lit(None).cast("string"))
+             .when(F.col("status_code") == 404,
+                   F.when(is_support, F.lit(NOT_FOUND_MESSAGE[SUPPORT_ROUTE]))
+                   .otherwise(F.lit(NOT_FOUND_MESSAGE[COPILOT_ROUTE])))
+             .when(is_support, F.lit(MASKED_ERROR))
+             .otherwise(F.lit("Request body is not an object with a non-empty string document_id.")))
+    return ruled.select(
+        "seq", "route", "received_at", "status_code", error.alias("error"),
+        F.when(F.col("status_code").isin(200, 404), F.col("document_id")).alias("document_id"),
+        F.when(ok, F.when(is_support, F.col("refused")).otherwise(F.lit(False))).alias("refused"),
+        F.when(ok, F.when(is_support, F.col("answer")).otherwise(F.col("_plain"))).alias("answer"),
+        F.when(ok & is_support, F.col("rule_id")).alias("rule_id"))
 
 
 def copilot_answers(spark: SparkSession, base: str) -> DataFrame:
