@@ -14,6 +14,7 @@ from relaydesk.functions import json_body as J
 from relaydesk.functions.keys import stable_id
 from relaydesk.operators.ranking import top_n
 from relaydesk.sources.tables import drop_copies, read_events, read_table
+from relaydesk.functions.times import utc_day
 
 TICKETS_ROUTE = "POST /tickets"
 PORTAL_ROUTE = "POST /portal/tickets"
@@ -140,7 +141,7 @@ def top_ticket_customers(spark: SparkSession, base: str, n: int = 20) -> DataFra
 def distinct_ticket_customers_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     reqs = requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE])
     tickets = ticket_rows(reqs).join(reqs.select("seq", "received_at"), "seq")
-    return (tickets.groupBy(F.to_date("received_at").alias("day"))
+    return (tickets.groupBy(utc_day(F.col("received_at")).alias("day"))
             .agg(F.count("*").alias("tickets"),
                  F.approx_count_distinct("customer_name", rsd).alias("approx_customers")))
 
@@ -246,5 +247,5 @@ def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def ticket_volume_daily(spark: SparkSession, base: str) -> DataFrame:
     out = outcomes(requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE]))
-    return (out.groupBy(F.to_date("received_at").alias("day"), "route", "status_code")
+    return (out.groupBy(utc_day(F.col("received_at")).alias("day"), "route", "status_code")
             .agg(F.count("*").alias("requests")))

@@ -23,6 +23,7 @@ from relaydesk.plans import documents as D
 from relaydesk.plans.intake import (ASK_ROUTES, COPILOT_ROUTE, MASKED_ERROR, SUPPORT_ROUTE,
                                     ask_document_ids, outcomes, requests_on)
 from relaydesk.sources.tables import read_events, read_table
+from relaydesk.functions.times import utc_day
 
 NOT_FOUND_REPLY = "I cannot find this in the provided document."
 REFUSAL = ("I apologize, but for security reasons, I can only assist with information "
@@ -277,7 +278,7 @@ def most_asked_documents(spark: SparkSession, base: str, n: int = 10) -> DataFra
 
 def fallback_rate_daily(spark: SparkSession, base: str) -> DataFrame:
     answers = answer_extractively(_asks(spark, base), _docs(spark, base))
-    return (answers.groupBy(F.to_date("received_at").alias("day"), "route")
+    return (answers.groupBy(utc_day(F.col("received_at")).alias("day"), "route")
             .agg(F.count("*").alias("answered"), F.count(F.when(F.col("overlap") < 1, 1)).alias("fallbacks"))
             .withColumn("fallback_share", F.col("fallbacks") / F.col("answered")))
 
@@ -286,7 +287,7 @@ def guardrail_hits_daily(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.sql import Window
     answers = answer_extractively(_asks(spark, base), _docs(spark, base))
     ruled = enforce_guardrails(answers.where(F.col("route") == SUPPORT_ROUTE))
-    per_rule = ruled.groupBy(F.to_date("received_at").alias("day"), "rule_id").agg(F.count("*").alias("refusals"))
+    per_rule = ruled.groupBy(utc_day(F.col("received_at")).alias("day"), "rule_id").agg(F.count("*").alias("refusals"))
     day_total = F.sum("refusals").over(Window.partitionBy("day"))
     return (per_rule.withColumn("requests", day_total.cast("long"))
             .where(F.col("rule_id").isNotNull())

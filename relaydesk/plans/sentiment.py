@@ -16,6 +16,7 @@ from relaydesk.functions import text as X
 from relaydesk.plans.documents import first_records
 from relaydesk.sources.objects import object_text, valid_utf8
 from relaydesk.sources.tables import read_events, read_table
+from relaydesk.functions.times import utc_day
 
 TEXT_BUCKET = "feedback-text-91ab"
 NEUTRAL_WEIGHT = 0.5
@@ -64,7 +65,7 @@ def sentiment_classification(spark: SparkSession, base: str) -> DataFrame:
 
 def sentiment_label_daily(spark: SparkSession, base: str) -> DataFrame:
     files = classify(text_files(read_table(spark, base, "stored_objects")))
-    return (files.groupBy(F.to_date("modified_at").alias("day"), "sentiment")
+    return (files.groupBy(utc_day(F.col("modified_at")).alias("day"), "sentiment")
             .agg(F.count("*").alias("files"), F.avg(F.col("pos_hits") - F.col("neg_hits")).alias("mean_balance")))
 
 

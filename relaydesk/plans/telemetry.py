@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from relaydesk.functions import json_body as J
 from relaydesk.operators.ranking import latest_by_key
 from relaydesk.sources.tables import read_events
+from relaydesk.functions.times import iso_second_day, iso_second_time, utc_day
 
 UNDATED = "0000-00-00T00:00:00Z"
-ISO_SECONDS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 ALERT_PREFIX = "TACTICAL ALERT: Anomaly Detected! Score: "
 
 
@@ -195,16 +195,9 @@ def redelivered_messages(spark: SparkSession, base: str) -> DataFrame:
     return redelivered(read_events(spark, base, "activity_messages"), read_events(spark, base, "vitals_messages"))
 
 
-def iso_second_time(ts: Column) -> Column:
-    """The timestamp when text has the form YYYY-MM-DDTHH:MM:SSZ with a valid date and
-    time, else NULL."""
-    return F.when(F.regexp_like(ts, F.lit(ISO_SECONDS)),
-                  F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
-
-
 def athlete_daily_summary(spark: SparkSession, base: str) -> DataFrame:
     table = vitals_ingest(spark, base)
-    dated = table.withColumn("day", F.to_date(iso_second_time(F.col("timestamp")))).where(F.col("day").isNotNull())
+    dated = table.withColumn("day", iso_second_day(F.col("timestamp"))).where(F.col("day").isNotNull())
     return (dated.groupBy("athlete", "day")
             .agg(F.count("*").alias("readings"), F.avg("hr").alias("avg_hr"), F.max("hr").alias("max_hr"),
                  F.avg("pace").alias("avg_pace"), F.min("pace").alias("best_pace")))
@@ -222,7 +215,7 @@ def hr_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_athletes_daily_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     valid = valid_vitals(read_events(spark, base, "vitals_messages"))
-    return (valid.groupBy(F.to_date("sent_at").alias("day"))
+    return (valid.groupBy(utc_day(F.col("sent_at")).alias("day"))
             .agg(F.count("*").alias("messages"), F.approx_count_distinct("athlete", rsd).alias("approx_athletes")))
 
 
@@ -230,7 +223,7 @@ def reading_lateness_quantiles_approx(spark: SparkSession, base: str) -> DataFra
     valid = valid_vitals(read_events(spark, base, "vitals_messages"))
     t = iso_second_time(F.col("timestamp"))
     late = (valid.withColumn("_t", t).where(F.col("_t").isNotNull())
-            .select(F.to_date("sent_at").alias("day"),
+            .select(utc_day(F.col("sent_at")).alias("day"),
                     ((F.unix_micros("sent_at") - F.unix_micros("_t")) / F.lit(1e6)).alias("lateness_s")))
     q = F.percentile_approx("lateness_s", [0.5, 0.99], QUANTILE_ACCURACY)
     return (late.groupBy("day").agg(F.count("*").alias("readings"), q.alias("_q"), F.max("lateness_s").alias("max_s"))
