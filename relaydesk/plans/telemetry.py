@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from relaydesk.functions import json_body as J
 from relaydesk.operators.ranking import latest_by_key
+from relaydesk.operators.sequence import with_previous
 from relaydesk.sources.tables import read_events
 from relaydesk.functions.times import iso_second_day, iso_second_time, utc_day
 
@@ -119,20 +120,28 @@ def vitals_rejects(messages: DataFrame) -> DataFrame:
         .select("msg_id", "batch_id", "pos", "sent_at", "body", "error")
 
 
+CHANGE_BUCKET_BATCHES = 64
+
+
 def derive_changes(writes: DataFrame, keys=("athlete", "timestamp"), image=("hr", "pace"),
-                   order=("batch_id", "pos", "msg_id")) -> DataFrame:
+                   order=("batch_id", "pos", "msg_id"), bucket: Column | None = None) -> DataFrame:
     """INSERT for a key's first write, MODIFY when the image differs from the previous
-    write, nothing for an unchanged rewrite. Rows carry the new image."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev = F.lag(F.struct(*[F.col(c) for c in image])).over(w)
-    is_first = F.row_number().over(w) == 1
+    write, nothing for an unchanged rewrite. Rows carry the new image.
+
+    The previous write is found per (key, range of delivery batches) with the last
+    image carried across ranges (:func:`with_previous`), so a key with very many
+    writes is spread over many tasks.
+    """
+    if bucket is None:
+        bucket = F.floor(F.col("batch_id") / F.lit(CHANGE_BUCKET_BATCHES)).cast("long")
+    prev = with_previous(writes, list(keys), list(order), list(image), bucket, "_prev")
     changed = F.lit(False)
     for c in image:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-    return (writes.withColumn("_prev", prev).withColumn("_first", is_first)
-            .withColumn("event_name", F.when(F.col("_first"), F.lit("INSERT")).when(changed, F.lit("MODIFY")))
+    return (prev.withColumn("event_name", F.when(F.col("_prev").isNull(), F.lit("INSERT"))
+                            .when(changed, F.lit("MODIFY")))
             .where(F.col("event_name").isNotNull())
-            .drop("_prev", "_first"))
+            .drop("_prev"))
 
 
 def change_feed(messages: DataFrame) -> DataFrame:

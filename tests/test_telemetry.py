@@ -67,3 +67,22 @@ def test_quantiles_are_actual_values(spark, sf001):
     assert q.where(F.col("hr_p50") > F.col("hr_p95")).count() == 0
     values = table.select("athlete", F.col("hr").alias("hr_p50"))
     assert q.join(values, ["athlete", "hr_p50"], "left_anti").count() == 0
+
+
+def test_change_feed_same_for_any_bucketing(spark, sf001):
+    valid = TM.valid_vitals(spark.read.parquet(f"{sf001}/vitals_messages.parquet").distinct())
+    base = TM.derive_changes(valid, bucket=F.lit(0).cast("long"))
+    for width in (1, 3, 1000):
+        other = TM.derive_changes(valid, bucket=F.floor(F.col("batch_id") / width).cast("long"))
+        assert other.exceptAll(base).count() == 0 and base.exceptAll(other).count() == 0
+
+
+def test_hot_key_changes(spark):
+    # One key written many times across batches: values cycle, with repeats.
+    rows = [(f"m{i}", i // 3, i % 3, T, 1,
+             '{"athlete":"HOT","timestamp":"t","hr":%d,"pace":5}' % (100 + (i // 2) % 4)) for i in range(200)]
+    msgs = table_df(spark, "vitals_messages", rows)
+    feed = TM.change_feed(msgs).orderBy("batch_id", "pos").collect()
+    hrs = [100 + (i // 2) % 4 for i in range(200)]
+    expected = [("INSERT", float(hrs[0]))] + [("MODIFY", float(hrs[i])) for i in range(1, 200) if hrs[i] != hrs[i - 1]]
+    assert [(r.event_name, r.hr) for r in feed] == expected
