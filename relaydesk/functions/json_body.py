@@ -44,21 +44,11 @@ def body_kind(body: Column) -> Column:
             .otherwise(F.lit("not_object")))
 
 
-def json_object(body: Column) -> Column:
-    """The body as a variant when it is exactly one JSON object, else NULL."""
-    value = json_value(body)
-    return F.when(value.isNotNull() & is_object_text(body), value)
-
-
 def field(obj: Column, key: str) -> Column:
     """Top-level member ``key`` as a variant: SQL NULL when absent, variant null when null."""
     return F.try_variant_get(obj, f"$.{key}", "variant")
 
 
-def present(obj: Column, key: str) -> Column:
-    return field(obj, key).isNotNull()
-
-
 def is_json_null(value: Column) -> Column:
     return F.is_variant_null(value)
 
@@ -78,24 +68,6 @@ def as_text(value: Column) -> Column:
             .otherwise(F.to_json(value)))
 
 
-def text_or_default(obj: Column, key: str, default: str | None) -> Column:
-    """Like ``dict.get(key, default)``: the default only for an absent key."""
-    value = field(obj, key)
-    return F.when(value.isNull(), F.lit(default)).otherwise(as_text(value))
-
-
-def string_member(obj: Column, key: str) -> Column:
-    """The member when it is a JSON string, else NULL."""
-    value = field(obj, key)
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
-
-
-def number_member(obj: Column, key: str) -> Column:
-    """The member as a double when it is a JSON number, else NULL."""
-    value = field(obj, key)
-    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
-
-
 def attach_parsed(df, body: str = "body", keys=(), prefix: str = "_m_"):
     """Parse each body once: adds ``_val`` (the single JSON value), ``_kind``, ``_obj``
     (the value when it is an object) and one variant column per member in ``keys``.
@@ -117,16 +89,9 @@ def attach_parsed(df, body: str = "body", keys=(), prefix: str = "_m_"):
     return out
 
 
-def with_members(df, obj: Column, keys, prefix: str = "_m_"):
-    """Adds one variant column per member (``prefix + key``), so each member is looked
-    up once and later expressions read the column instead of repeating the lookup."""
-    for k in keys:
-        df = df.withColumn(prefix + k, field(obj, k))
-    return df
-
-
 def text_or_default_of(value: Column, default: str | None) -> Column:
-    """:func:`text_or_default` for a member already extracted with :func:`field`."""
+    """Like ``dict.get(key, default)`` for a member extracted with :func:`field`: the
+    default only when the key is absent; otherwise the member as text (:func:`as_text`)."""
     return F.when(value.isNull(), F.lit(default)).otherwise(as_text(value))
 
 
