@@ -249,3 +249,26 @@ def ticket_volume_daily(spark: SparkSession, base: str) -> DataFrame:
     out = outcomes(requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE]))
     return (out.groupBy(utc_day(F.col("received_at")).alias("day"), "route", "status_code")
             .agg(F.count("*").alias("requests")))
+
+
+def alert_quality_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: alert requests, alerts published, requests refused (500), subjects
+    cut to the limit, and alerts sent with the default subject or message."""
+    parsed = J.attach_parsed(requests_on(spark, base, [ALERTS_ROUTE]), keys=["subject", "message"])
+    ok = alert_status(F.col("body"), F.col("_kind")) == 200
+    subject = J.string_of(F.col("_m_subject"))
+    return (parsed.groupBy(utc_day(F.col("received_at")).alias("day"))
+            .agg(F.count("*").alias("requests"), F.count(F.when(ok, 1)).alias("published"),
+                 F.count(F.when(~ok, 1)).alias("refused"),
+                 F.count(F.when(ok & (F.length(subject) > MAX_SUBJECT_CHARS), 1)).alias("subjects_cut"),
+                 F.count(F.when(ok & F.col("_m_subject").isNull(), 1)).alias("default_subject"),
+                 F.count(F.when(ok & F.col("_m_message").isNull(), 1)).alias("default_message")))
+
+
+def portal_priority_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted portal tickets per UTC day and priority exactly as sent (the priority is
+    never validated, so this shows what clients actually send)."""
+    reqs = requests_on(spark, base, [PORTAL_ROUTE])
+    tickets = portal_tickets(reqs).where(F.col("status_code") == 200).join(reqs.select("seq", "received_at"), "seq")
+    return (tickets.groupBy(utc_day(F.col("received_at")).alias("day"), "priority")
+            .agg(F.count("*").alias("tickets")))

@@ -237,3 +237,16 @@ def reading_lateness_quantiles_approx(spark: SparkSession, base: str) -> DataFra
     q = F.percentile_approx("lateness_s", [0.5, 0.99], QUANTILE_ACCURACY)
     return (late.groupBy("day").agg(F.count("*").alias("readings"), q.alias("_q"), F.max("lateness_s").alias("max_s"))
             .select("day", "readings", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p99_s"), "max_s"))
+
+
+def vitals_quarantine_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day of sending and reason, the vitals messages set aside, and their share
+    of that day's messages: a watch on device data quality."""
+    from pyspark.sql import Window
+    checked = validate_vitals(read_events(spark, base, "vitals_messages"))
+    per = checked.groupBy(utc_day(F.col("sent_at")).alias("day"), F.coalesce("error", F.lit("")).alias("_e")) \
+        .agg(F.count("*").alias("messages"))
+    total = F.sum("messages").over(Window.partitionBy("day"))
+    return (per.withColumn("day_messages", total.cast("long")).where(F.col("_e") != "")
+            .select("day", F.col("_e").alias("error"), "messages", "day_messages",
+                    (F.col("messages") / F.col("day_messages")).alias("share")))
