@@ -31,9 +31,13 @@ def is_blank(text: Column) -> Column:
 
 
 def term_hits(text: Column, terms) -> Column:
-    """How many of ``terms`` occur in the lower-cased text; each term counts once."""
+    """How many of ``terms`` occur in the lower-cased text; each term counts once.
+
+    ``contains`` compares bytes; ``instr`` would also count characters as it scans,
+    which makes it several times slower on long texts.
+    """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    hits = [F.when(F.instr(lowered, t) > 0, F.lit(1)).otherwise(F.lit(0)) for t in terms]
+    hits = [lowered.contains(t).cast("int") for t in terms]
     return reduce(lambda a, b: a + b, hits).cast("int")
 
 

@@ -83,3 +83,22 @@ def test_flagship_matches_python(spark, sf001):
             expected.add((r.doc_id, r.source, rank, h, score))
     got = {tuple(r) for r in H.flagship_headline_scores(spark, sf001).collect()}
     assert got == expected
+
+
+def test_flagship_reads_past_the_first_lines_when_needed(spark):
+    # Made-up documents: headlines hidden after many short lines, or repeated.
+    short = "\n".join(["tiny"] * 600)
+    long_line = "This line is long enough to count here"
+    docs = spark.createDataFrame([
+        (1, short + "\n" + "\n".join(f"{long_line} {i}" for i in range(7)), "en", "s", 1),
+        (2, "\n".join([long_line] * 400 + [long_line + " again"]), "en", "s", 1),
+        (3, None, "en", "s", 0),
+        (4, "\r\n".join(f"{long_line} #{i}" for i in range(3)), "en", "s", 1),
+    ], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {}
+    for r in H.document_headlines(docs).collect():
+        got.setdefault(r.request_id, []).append(r.headline)
+    assert got[1] == [f"{long_line} {i}" for i in range(5)]
+    assert got[2] == [long_line, long_line + " again"]
+    assert 3 not in got
+    assert got[4] == [f"{long_line} #{i}" for i in range(3)]
