@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from relaydesk.functions import json_body as J
 from relaydesk.functions import text as X
+from relaydesk.functions.times import utc_day
 from relaydesk.operators.ranking import top_n
 from relaydesk.plans import documents as D
-from relaydesk.plans.intake import (ASK_ROUTES, COPILOT_ROUTE, MASKED_ERROR, SUPPORT_ROUTE,
-                                    ask_document_ids, outcomes, requests_on)
-from relaydesk.sources.tables import read_events, read_table
-from relaydesk.functions.times import utc_day
+from relaydesk.plans.intake import (ASK_ROUTES, COPILOT_ROUTE, MASKED_ERROR, SUPPORT_ROUTE, ask_document_ids,
+                                    requests_on)
+from relaydesk.sources.tables import read_table
 
 NOT_FOUND_REPLY = "I cannot find this in the provided document."
 REFUSAL = ("I apologize, but for security reasons, I can only assist with information "
