@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from relaydesk.functions import json_body as J
 from relaydesk.functions.keys import stable_id
 from relaydesk.functions.times import utc_day
+from relaydesk.operators.joins import left_join_spread
 from relaydesk.operators.ranking import top_n
 from relaydesk.sources.tables import drop_copies, read_events, read_table
 
@@ -207,9 +208,8 @@ def outcomes(requests: DataFrame, docs: DataFrame | None = None) -> DataFrame:
     if docs is None:
         joined = reqs.withColumn("_found", F.lit(None).cast("boolean"))
     else:
-        known = docs.select(F.col("document_id").alias("_known")).distinct()
-        joined = (reqs.join(known, reqs.document_id == known._known, "left")
-                  .withColumn("_found", F.col("_known").isNotNull()).drop("_known"))
+        known = docs.select("document_id").distinct().withColumn("_found", F.lit(True))
+        joined = left_join_spread(reqs, known, "document_id", "seq")
     kind = F.col("_kind")
     is_obj = kind == "object"
     route = F.col("route")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from relaydesk.functions import json_body as J
 from relaydesk.functions import text as X
 from relaydesk.functions.times import utc_day
+from relaydesk.operators.joins import left_join_spread
 from relaydesk.operators.ranking import top_n
 from relaydesk.plans import documents as D
 from relaydesk.plans.intake import (ASK_ROUTES, COPILOT_ROUTE, MASKED_ERROR, SUPPORT_ROUTE, ask_document_ids,
@@ -219,7 +220,7 @@ def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """
     parsed = ask_document_ids(requests.where(F.col("route").isin(*ASK_ROUTES)))
     sents = document_sentences(docs).withColumn("_found", F.lit(True))
-    joined = parsed.join(sents, "document_id", "left")
+    joined = left_join_spread(parsed, sents, "document_id", "seq")
     status = (F.when((F.col("_kind") != "object") | F.col("document_id").isNull(), F.lit(500))
               .when(F.col("_found").isNull(), F.lit(404)).otherwise(F.lit(200)))
     question = J.as_text(F.col("_m_question"))
