@@ -1,6 +1,6 @@
 """Run one job over a data folder and write its result.
 
-    spark-submit --py-files relaydesk.zip -m relaydesk.cli headline_sentiment /data/raw /data/out/sentiment
+    spark-submit --py-files relaydesk.zip relaydesk/cli.py headline_sentiment /data/raw /data/out/sentiment
 
 or ``python -m relaydesk.cli ...`` for a local session. The output is Parquet unless
 ``--format`` says otherwise; ``--mode`` is the Spark save mode.
