@@ -59,15 +59,20 @@ def api_tickets(requests: DataFrame) -> DataFrame:
     """Tickets from API requests whose body is one JSON object; fixed defaults."""
     parsed = J.attach_parsed(requests.where(F.col("route") == TICKETS_ROUTE), keys=["name", "issue"])
     return (parsed.where(F.col("_obj").isNotNull())
-            .select("seq",
+            .select("seq", "received_at",
                     stable_id("ticket", F.lit(TICKETS_ROUTE), F.col("seq")).alias("ticket_id"),
                     J.text_or_default_of(F.col("_m_name"), "Unknown").alias("customer_name"),
                     J.text_or_default_of(F.col("_m_issue"), "No description").alias("issue_description"),
                     F.lit("Open").alias("status")))
 
 
+API_TICKET_COLUMNS = ["seq", "ticket_id", "customer_name", "issue_description", "status"]
+PORTAL_COLUMNS = ["seq", "status_code", "missing", "ticket_id", "customer_name", "issue", "priority"]
+TICKET_COLUMNS = ["seq", "source", "ticket_id", "customer_name", "issue_description", "status", "issue", "priority"]
+
+
 def api_ticket_intake(spark: SparkSession, base: str) -> DataFrame:
-    return api_tickets(requests_on(spark, base, [TICKETS_ROUTE]))
+    return api_tickets(requests_on(spark, base, [TICKETS_ROUTE])).select(*API_TICKET_COLUMNS)
 
 
 # ---------------------------------------------------------------- portal tickets
@@ -92,7 +97,7 @@ def portal_tickets(requests: DataFrame) -> DataFrame:
     status = portal_status(F.col("_kind")).cast("int")
     accepted = F.col("status_code") == 200
     return (parsed.withColumn("status_code", status)
-            .select("seq", "status_code",
+            .select("seq", "received_at", "status_code",
                     F.when(F.col("status_code") == 400, missing_members(PORTAL_REQUIRED))
                     .otherwise(F.array().cast("array<string>")).alias("missing"),
                     F.when(accepted, stable_id("ticket", F.lit(PORTAL_ROUTE), F.col("seq"))).alias("ticket_id"),
@@ -102,21 +107,21 @@ def portal_tickets(requests: DataFrame) -> DataFrame:
 
 
 def portal_ticket_intake(spark: SparkSession, base: str) -> DataFrame:
-    return portal_tickets(requests_on(spark, base, [PORTAL_ROUTE]))
+    return portal_tickets(requests_on(spark, base, [PORTAL_ROUTE])).select(*PORTAL_COLUMNS)
 
 
 # ---------------------------------------------------------------- one ticket table
 
 def union_tickets(api: DataFrame, portal: DataFrame) -> DataFrame:
-    """Both ticket shapes in one table; attributes a shape lacks are null."""
-    api_rows = api.select("seq", F.lit("api").alias("source"), "ticket_id", "customer_name",
+    """Both ticket shapes in one table; attributes a shape lacks are null. The
+    request's ``received_at`` rides along for daily reports."""
+    api_rows = api.select("seq", "received_at", F.lit("api").alias("source"), "ticket_id", "customer_name",
                           "issue_description", "status")
     portal_rows = (portal.where(F.col("status_code") == 200)
-                   .select("seq", F.lit("portal").alias("source"), "ticket_id", "customer_name",
+                   .select("seq", "received_at", F.lit("portal").alias("source"), "ticket_id", "customer_name",
                            "issue", "priority"))
     return (api_rows.unionByName(portal_rows, allowMissingColumns=True)
-            .select("seq", "source", "ticket_id", "customer_name", "issue_description", "status",
-                    "issue", "priority"))
+            .select(*TICKET_COLUMNS, "received_at"))
 
 
 def ticket_rows(requests: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def ticket_rows(requests: DataFrame) -> DataFrame:
 
 
 def ticket_table_union(spark: SparkSession, base: str) -> DataFrame:
-    return ticket_rows(requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE]))
+    return ticket_rows(requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE])).select(*TICKET_COLUMNS)
 
 
 def top_ticket_customers(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
@@ -140,8 +145,7 @@ def top_ticket_customers(spark: SparkSession, base: str, n: int = 20) -> DataFra
 
 
 def distinct_ticket_customers_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    reqs = requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE])
-    tickets = ticket_rows(reqs).join(reqs.select("seq", "received_at"), "seq")
+    tickets = ticket_rows(requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE]))
     return (tickets.groupBy(utc_day(F.col("received_at")).alias("day"))
             .agg(F.count("*").alias("tickets"),
                  F.approx_count_distinct("customer_name", rsd).alias("approx_customers")))
@@ -268,7 +272,6 @@ def alert_quality_daily(spark: SparkSession, base: str) -> DataFrame:
 def portal_priority_mix(spark: SparkSession, base: str) -> DataFrame:
     """Accepted portal tickets per UTC day and priority exactly as sent (the priority is
     never validated, so this shows what clients actually send)."""
-    reqs = requests_on(spark, base, [PORTAL_ROUTE])
-    tickets = portal_tickets(reqs).where(F.col("status_code") == 200).join(reqs.select("seq", "received_at"), "seq")
+    tickets = portal_tickets(requests_on(spark, base, [PORTAL_ROUTE])).where(F.col("status_code") == 200)
     return (tickets.groupBy(utc_day(F.col("received_at")).alias("day"), "priority")
             .agg(F.count("*").alias("tickets")))
