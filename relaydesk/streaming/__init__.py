@@ -5,6 +5,6 @@ redeliveries of one event are dropped by the stream's own ``dropDuplicates`` on
 event key, whose seen keys live in the versioned state store. Output goes to
 epoch-partitioned Parquet sinks: micro-batch ``E`` overwrites only ``epoch=E``, so a
 replayed micro-batch rewrites the same rows, and reads of "what came before" (earlier
-images of a key, earlier attempts of a message) look only at epochs below ``E``, so a
-replay never sees its own writes as earlier ones.
+images of a key) look only at epochs below ``E``, so a replay never sees its own writes
+as earlier ones. Per-message delivery state lives in the state store.
 """
