@@ -4,7 +4,8 @@ Every stream runs its batch transform inside ``foreachBatch``. Capture copies an
 redeliveries of one event are dropped by the stream's own ``dropDuplicates`` on the
 event key, whose seen keys live in the versioned state store. Output goes to
 epoch-partitioned Parquet sinks: micro-batch ``E`` overwrites only ``epoch=E``, so a
-replayed micro-batch rewrites the same rows, and reads of "what came before" (earlier
-images of a key) look only at epochs below ``E``, so a replay never sees its own writes
-as earlier ones. Per-message delivery state lives in the state store.
+replayed micro-batch rewrites the same rows. What a micro-batch must know about earlier
+ones (a key's current image for the change feed, a message's attempts so far) lives in
+the state store through ``applyInPandasWithState``, versioned with the checkpoint, so a
+replayed micro-batch sees exactly the state it saw the first time.
 """
