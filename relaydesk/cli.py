@@ -3,7 +3,8 @@
     spark-submit --py-files relaydesk.zip relaydesk/cli.py headline_sentiment /data/raw /data/out/sentiment
 
 or ``python -m relaydesk.cli ...`` for a local session. The output is Parquet unless
-``--format`` says otherwise; ``--mode`` is the Spark save mode.
+``--format`` says otherwise; ``--mode`` is a Spark save mode that never replaces
+existing data.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base", help="folder holding the raw tables as <table>.parquet")
     parser.add_argument("out", help="where to write the result")
     parser.add_argument("--format", default="parquet")
-    parser.add_argument("--mode", default="errorifexists")
+    parser.add_argument("--mode", default="errorifexists", choices=["errorifexists", "append", "ignore"],
+                        help="how to treat an existing output; existing data is never replaced")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"relaydesk-{args.job}", master=args.master)

@@ -113,5 +113,20 @@ def file_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_results(results: DataFrame, path: str) -> None:
-    """One JSON record per result key, null fields kept; a rerun replaces the set."""
-    (results.write.mode("overwrite").option("ignoreNullFields", "false").json(path))
+    """Append one JSON record per result key, null fields kept, stamped with the
+    write time. Nothing is deleted; :func:`current_results` gives each key's latest
+    record, so a rerun replaces results instead of adding copies."""
+    stamped = results.withColumn("written_at", F.current_timestamp())
+    stamped.write.mode("append").option("ignoreNullFields", "false").json(path)
+
+
+RESULT_SCHEMA = ("result_key string, event_seq bigint, original_file string, error string, sentiment string, "
+                 "scores struct<Positive:double,Negative:double,Neutral:double,Mixed:double>, written_at timestamp")
+
+
+def current_results(spark: SparkSession, path: str) -> DataFrame:
+    """The latest stored record of each result key."""
+    from relaydesk.operators.ranking import latest_by_key
+    stored = spark.read.schema(RESULT_SCHEMA).json(path)
+    values = ["event_seq", "original_file", "error", "sentiment", "scores"]
+    return latest_by_key(stored, ["result_key"], ["written_at", "event_seq"], values)
