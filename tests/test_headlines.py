@@ -36,6 +36,7 @@ def test_extraction_selector_cases():
 
 
 def test_filter_dedup_limit(spark):
+    # A made-up page.
     texts = ["A" * 21, "A" * 21, "a" * 21, "B" * 21, "C" * 21, "D" * 21, "E" * 21, "\t" + "x" * 20 + "\t"]
     html = "".join(f"<h3>{t}</h3>" for t in texts)
     pages = table_df(spark, "news_pages", [(1, "Co", dt.datetime(2026, 3, 1), "u", html)])
@@ -45,6 +46,7 @@ def test_filter_dedup_limit(spark):
 
 
 def test_no_headlines_is_success_with_zero(spark):
+    # Made-up company requests and page.
     reqs = requests_df(spark, [(1, H.ANALYZE_ROUTE, '{"company":"Nobody"}'), (2, H.ANALYZE_ROUTE, "{bad"),
                                (3, H.ANALYZE_ROUTE, "[]"), (4, H.ANALYZE_ROUTE, "{}")])
     pages = table_df(spark, "news_pages", [(1, "Amazon", dt.datetime(2026, 3, 1), "u", "<h3>short</h3>")])

@@ -5,6 +5,7 @@ from tests.helpers import requests_df
 
 
 def test_api_ticket_defaults(spark):
+    # Made-up requests and customer names.
     reqs = requests_df(spark, [
         (1, I.TICKETS_ROUTE, "{}"),
         (2, I.TICKETS_ROUTE, '{"name":null,"issue":""}'),
@@ -24,6 +25,7 @@ def test_api_ticket_defaults(spark):
 
 
 def test_portal_validation(spark):
+    # Made-up requests and customer names.
     reqs = requests_df(spark, [
         (1, I.PORTAL_ROUTE, '{"customer_name":"Kim","issue":null}'),
         (2, I.PORTAL_ROUTE, '{"name":"Kim","issue":"x"}'),
@@ -40,6 +42,7 @@ def test_portal_validation(spark):
 
 
 def test_alert_subject_cut_and_errors(spark):
+    # Made-up alert requests.
     s100, s101 = "x" * 100, "y" * 101
     reqs = requests_df(spark, [
         (1, I.ALERTS_ROUTE, '{"subject":"%s"}' % s100), (2, I.ALERTS_ROUTE, '{"subject":"%s"}' % s101),

@@ -13,6 +13,7 @@ def _msgs(spark, bodies):
 
 
 def test_vitals_validation(spark):
+    # Made-up readings, some deliberately malformed.
     msgs = _msgs(spark, [
         (1, 0, '{"athlete":"A","timestamp":"t1","hr":150,"pace":5.5}'),
         (1, 1, '{"athlete":"A","timestamp":"t1","hr":"152","pace":5.5}'),
@@ -26,6 +27,7 @@ def test_vitals_validation(spark):
 
 
 def test_last_write_and_change_feed(spark):
+    # Made-up readings.
     msgs = _msgs(spark, [
         (1, 0, '{"athlete":"A","timestamp":"t1","hr":150,"pace":5}'),
         (2, 0, '{"athlete":"A","timestamp":"t1","hr":150.0,"pace":5}'),
@@ -40,6 +42,7 @@ def test_last_write_and_change_feed(spark):
 
 
 def test_activity_defaults_and_bad_keys(spark):
+    # Made-up activity messages, some deliberately malformed.
     msgs = table_df(spark, "activity_messages", [
         ("m1", 1, 0, T, 1, "{}"), ("m2", 1, 1, T, 1, '{"athlete":null}'), ("m3", 1, 2, T, 1, '{"athlete":7}'),
         ("m4", 1, 3, T, 1, '{"athlete":"A","activity":null,"status":""}'), ("m5", 1, 4, T, 1, "[1]")])
