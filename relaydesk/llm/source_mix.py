@@ -26,7 +26,7 @@ SHARE, REPEATS = 1.5, 2
 BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 #: Slots made by one task from one row.
-CHUNK = 65536
+CHUNK = 16384
 
 
 def word_count(text: Column) -> Column:
@@ -106,11 +106,14 @@ class SourceMix:
         self.documents = placed.join(sources.select("source_key", "source_number", "source_size", "target"),
                                      "source_key")
 
+        # The slots are many although the rows they come from are few: a fixed number of tasks
+        # makes them, and the join below must not take them for a small table.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rank = F.col("rank")
         chunks = (sources.where("n_slots > 0")
                   .select("source_number", "n_blocks", "n_slots", "first_slot", "all_slots",
                           F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1, F.lit(CHUNK))).alias("chunk"))
-                  .repartition("source_number", "chunk"))
+                  .repartition(tasks, "source_number", "chunk"))
         dealt = chunks.select("*", F.explode(F.sequence(
             F.col("chunk"), F.least(F.col("chunk") + CHUNK, F.col("n_slots")) - 1)).alias("rank"))
         use = F.floor(rank / F.col("n_blocks"))
@@ -127,7 +130,7 @@ class SourceMix:
                  .select("source_number", "block", "doc_id",
                          (F.greatest(begin, F.col("block") * length) - begin).alias("from_word"),
                          (F.least(end, (F.col("block") + 1) * length) - begin).alias("to_word")))
-        self.blocks = filled.join(parts, ["source_number", "block"])
+        self.blocks = filled.hint("merge").join(parts, ["source_number", "block"])
 
     def taken(self) -> DataFrame:
         """``doc_id`` and ``taken``: the words the mix takes of it, repeats counted."""
