@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import string
+import struct
 import sys
+import types
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +32,8 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Partly filled windows a task keeps before it pours them together.
 MAX_OPEN = 4096
-#: Words whose ids a task remembers.
-MAX_WORDS = 500_000
+#: Words whose ids a Python worker remembers, from one task to the next.
+MAX_WORDS = 1_000_000
 #: Texts of only these characters mean the same to the tokenizer word by word: no space
 #: or letter here is treated differently by Python and by the tokenizer's normaliser.
 PLAIN = r"[\t-\r\x20-\x7e\xa1-įĲ-ɏ]*+"
@@ -50,7 +52,8 @@ class WordIds(dict):
         self.plain = regex.compile(PLAIN)
 
     def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)
@@ -77,6 +80,15 @@ class WordIds(dict):
         return b"".join(found)
 
 
+def worker_words(path: str) -> WordIds:
+    """The word ids of this Python worker, made by its first task. They live in a module of
+    their own because this one arrives anew with every task."""
+    kept = sys.modules.setdefault("relaydesk_worker_words", types.ModuleType("relaydesk_worker_words"))
+    if path not in vars(kept):
+        vars(kept)[path] = WordIds(path)
+    return vars(kept)[path]
+
+
 class Packer:
     """Packs documents into windows; finished pieces gather in ``done``.
 
@@ -180,7 +192,7 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, packer = WordIds(path), Packer(window, TaskContext.get().partitionId() << 40)
+        words, packer = worker_words(path), Packer(window, TaskContext.get().partitionId() << 40)
 
         def ready() -> pd.DataFrame:
             rows, packer.done = packer.done, []
