@@ -165,11 +165,10 @@ def document_sentences(docs: DataFrame) -> DataFrame:
 def best_sentence(sents, question, min_overlap: int = 1, fallback: str = NOT_FOUND_REPLY):
     """``(overlap, answer)`` columns: the earliest sentence sharing the most distinct
     words with the question, or ``fallback`` below ``min_overlap``."""
-    qwords = F.array_distinct(X.words(question))
-    scored = F.transform(sents, lambda s, i: F.struct(
-        F.size(F.array_intersect(qwords, s["words"])).alias("overlap"), (-i).alias("neg_pos"),
-        s["text"].alias("text")))
-    best = F.array_max(scored)
+    # Binding the words to a lambda variable splits the question once, not once per sentence.
+    best = F.transform(F.array(F.array_distinct(X.words(question))), lambda words: F.array_max(F.transform(
+        sents, lambda s, i: F.struct(F.size(F.array_intersect(words, s["words"])).alias("overlap"),
+                                     (-i).alias("neg_pos"), s["text"].alias("text")))))[0]
     overlap = F.coalesce(best["overlap"], F.lit(0)).cast("int")
     return overlap, F.when(overlap >= min_overlap, best["text"]).otherwise(F.lit(fallback))
 
