@@ -27,7 +27,7 @@ def normalised(text: Column) -> Column:
 class DigestIndex:
     """Digests seen so far and the document kept for each; ``path`` holds the table."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.table = SortedTable(spark, path, "digest binary, keep_id bigint", "digest", buckets)
 
     def add(self, digests: DataFrame) -> None:

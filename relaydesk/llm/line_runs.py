@@ -44,7 +44,7 @@ def document_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 class LineRuns:
     """The runs of one corpus, under ``path``. Compacted runs are replaced, not deleted."""
 
-    def __init__(self, spark: SparkSession, path: str, fan_in: int = FAN_IN, buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, fan_in: int = FAN_IN, buckets: int | None = None):
         self.spark, self.path, self.fan_in, self.buckets = spark, path, fan_in, buckets
         self.levels: list[list[SortedTable]] = [[]]
         self.written = 0

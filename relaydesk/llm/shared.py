@@ -50,10 +50,13 @@ class SortedTable:
     """A Parquet table bucketed and sorted by a hash column, in a folder of its own.
 
     Joins on the key read it without a shuffle. Opening a folder that already holds the
-    table continues it. Nothing is ever deleted.
+    table continues it, with the number of ``buckets`` it was made with; by default that is
+    the session's number of shuffle partitions, so each task writes one file. Nothing is
+    ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: str, buckets: int | None = None):
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
         self.name = f"sorted_{uuid.uuid4().hex}"
         spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet "
