@@ -4,7 +4,7 @@ Spark has no as-of join, and joining every left row to every right row of its ke
 grows with the product of the two. This operator stays linear and tolerates hot keys
 by cutting time into buckets:
 
-1. left and right rows are merged by one window per (key, bucket), ordered by time
+1. left and right rows are merged by a window per (key, bucket, salt), ordered by time
    with right rows first on ties, so each left row sees the latest right row so far
    in its own bucket;
 2. the right side is reduced to its latest row per (key, bucket) with a partial
@@ -14,6 +14,9 @@ by cutting time into buckets:
    key and bucket however many rows the key has);
 3. those left rows take the carried row.
 
+A key may have most of the left rows of a bucket. They are dealt over ``salts`` windows by
+a hash of their id, and the right rows, which are few, are repeated for each.
+
 The left side is read once: every left row, with all its columns, travels through
 the merge. Left rows with a NULL key get a key of their own that matches nothing, so
 they spread across tasks instead of meeting in one.
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                 right_order: list[str], right_values: list[str], left_id: str,
-                bucket_seconds: int = 3600) -> DataFrame:
+                bucket_seconds: int = 3600, salts: int = 16) -> DataFrame:
     """``left`` plus ``right_values`` of the right row with the same ``key`` and the largest
     ``(right_time, *right_order)`` whose ``right_time <= left_time`` (NULL when none).
 
@@ -45,6 +48,7 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
                      F.when(usable, F.col(key).cast("string"))
                      .otherwise(F.col(left_id).cast("string")).alias("k"))
     lefts = left.select(l_key.alias("_k"), F.coalesce(bucket(left_time), F.lit(0)).alias("_b"),
+                        F.pmod(F.xxhash64(left_id), F.lit(salts)).cast("int").alias("_s"),
                         F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
                         F.struct(*[F.col(c) for c in left.columns]).alias("_row"),
                         F.lit(None).cast(img_type).alias("_img"))
@@ -54,11 +58,13 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
                       F.lit(None).cast(row_type).alias("_row"),
                       F.struct(*[F.col(c) for c in packed_fields]).alias("_img"))
 
-    # 1. merge inside each (key, bucket).
-    seen_w = (Window.partitionBy("_k", "_b").orderBy("_t", "_side")
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_s")
+
+    # 1. merge inside each (key, bucket, salt).
+    seen_w = (Window.partitionBy("_k", "_b", "_s").orderBy("_t", "_side")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    merged = (lefts.unionByName(rights).withColumn("_seen", F.max("_img").over(seen_w))
-              .where(F.col("_side") == 1).select("_k", "_b", "_row", "_seen"))
+    merged = (lefts.unionByName(rights.select("*", every_salt)).withColumn("_seen", F.max("_img").over(seen_w))
+              .where(F.col("_side") == 1).select("_k", "_b", "_s", "_row", "_seen"))
 
     # 2. latest right row per (key, bucket), carried to later buckets.
     per_bucket = rights.groupBy("_k", "_b").agg(F.max("_img").alias("_in_bucket"))
@@ -69,8 +75,8 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
                .select("_k", "_b", F.max("_in_bucket").over(carry_w).alias("_carry")))
 
     # 3. left rows with nothing in their own bucket take the carried row. The merge is
-    # already partitioned by (key, bucket), so this join does not move it again.
-    out = (merged.join(carried, ["_k", "_b"], "left")
+    # already partitioned by (key, bucket, salt), so this join does not move it again.
+    out = (merged.join(carried.select("*", every_salt), ["_k", "_b", "_s"], "left")
            .select("_row", F.coalesce("_seen", "_carry").alias("_match")))
     return out.select(*[F.col(f"_row.{c}").alias(c) for c in left.columns],
                       *[F.col(f"_match.{c}").alias(c) for c in right_values])
