@@ -4,14 +4,15 @@
 
 or ``python -m relaydesk.cli ...`` for a local session. The output is Parquet unless
 ``--format`` says otherwise; ``--mode`` is a Spark save mode that never replaces
-existing data.
+existing data. Jobs named ``store_...`` keep tables of their own in the output folder and
+add only what is new, so they can be run again.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from relaydesk.plans import anomaly, delivery, documents, headlines, intake, qa, sentiment, telemetry
+from relaydesk.plans import anomaly, delivery, documents, headlines, intake, qa, sentiment, stores, telemetry
 from relaydesk.session import build_session
 from relaydesk.streaming import jobs as streams
 
@@ -38,6 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"relaydesk-{args.job}", master=args.master)
+    if args.job.startswith("store_"):
+        getattr(stores, args.job)(spark, args.base, args.out)
+        return
     find_job(args.job)(spark, args.base).write.format(args.format).mode(args.mode).save(args.out)
 
 

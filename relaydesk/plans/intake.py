@@ -240,7 +240,9 @@ def outcomes(requests: DataFrame, docs: DataFrame | None = None) -> DataFrame:
              .otherwise(F.lit("Request body is not a valid JSON object.")))
     return (joined.withColumn("status_code", status.cast("int"))
             .withColumn("error", error)
-            .select("seq", "route", "received_at", "status_code", "error", "document_id"))
+            .withColumn("ticket_id", F.when((code == 200) & route.isin(TICKETS_ROUTE, PORTAL_ROUTE),
+                                            stable_id("ticket", route, F.col("seq"))))
+            .select("seq", "route", "received_at", "status_code", "error", "document_id", "ticket_id"))
 
 
 def request_outcomes(spark: SparkSession, base: str) -> DataFrame:
