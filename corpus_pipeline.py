@@ -19,24 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaydesk.llm import compression_quality, line_runs, signature_join, source_mix, window_packing
-from relaydesk.llm.shared import stored
+from relaydesk.llm.shared import numbered, stored
 from relaydesk.session import new_work_dir
 
 #: Documents scoring below this are removed.
 LEAST_QUALITY = 0.5
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``, with their own columns only."""
-    kept = ids.select(F.struct("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"] == F.col("_kept.doc_id"), "left_semi")
-
-
 def quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Remove low-quality documents; the classifier learns from the ``labels`` table."""
     labels = spark.read.parquet(f"{base}/labels.parquet")
     model = compression_quality.fit_quality(compression_quality.labelled_documents(docs, labels))
-    return _keep(docs, compression_quality.score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY))
+    return docs.where(compression_quality.quality_score(docs["text"], model) >= LEAST_QUALITY)
 
 
 def lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -47,13 +41,21 @@ def lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar texts."""
-    return _keep(docs, signature_join.similar_documents(docs).where("component_id = doc_id"))
+    """Keep the document with the smallest id of each group of similar texts. Repeated rows
+    are such a group; a row without an id stays only if nothing in its group has one."""
+    rows = numbered(docs, "distinct-documents")
+    groups = signature_join.similar_documents(
+        rows.select(F.col("number").alias("doc_id"), F.col("document.text").alias("text")))
+    ids = rows.select("number", F.col("document.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "number"))
+    kept = (groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+            .groupBy("component_id").agg(first.alias("first")).select("first.number"))
+    return rows.join(kept, "number", "left_semi").select("document.*")
 
 
 def mixture(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Take, cut and repeat texts so that the sources reach their target weights."""
-    return source_mix.SourceMix(docs).texts(docs)
+    return source_mix.mixed_texts(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

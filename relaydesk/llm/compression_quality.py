@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Tasks carry this module's code, so executors need no copy of the package.
@@ -133,15 +133,19 @@ def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityM
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) for every row of ``docs``, from its
-    whole ``text``. A null text counts as empty; other columns are ignored."""
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "score": model.scores(
-                [t if isinstance(t, str) else None for t in rows["text"]])})
+def quality_score(text: Column, model: QualityModel) -> Column:
+    """The score (0 to 1, higher is better) of a whole text; null counts as empty."""
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(model.scores([t if isinstance(t, str) else None for t in texts]))
+
+    return score(text)
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``score`` for every row of ``docs``; other columns are ignored."""
+    return docs.select("doc_id", quality_score(F.col("text"), model).alias("score"))
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

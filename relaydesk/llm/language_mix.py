@@ -149,15 +149,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the
     model has seen no labelled document.
     """
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [model.proportions(t) if isinstance(t, str) else {} for t in rows["text"]]
+    @F.pandas_udf("lang_pred string, score double, languages map<string, double>")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = [model.proportions(t) if isinstance(t, str) else {} for t in texts]
             top = [max(x, key=x.get) if x else UNKNOWN for x in found]
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": top,
-                                "score": [min(1.0, x.get(k, 0.0)) for x, k in zip(found, top)], "languages": found})
+            yield pd.DataFrame({"lang_pred": top, "score": [min(1.0, x.get(k, 0.0)) for x, k in zip(found, top)],
+                                "languages": found})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        predict, "doc_id long, lang_pred string, score double, languages map<string, double>")
+    return docs.select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -110,8 +112,16 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The ``spans`` that overlap none of ``taken``."""
+    taken = sorted(taken, key=lambda s: s[1])
+    starts = [start for _, start, _ in taken]
+    reach = list(accumulate((end for *_, end in taken), max))
+    return [s for s in spans if not (before := bisect_left(starts, s[2])) or reach[before - 1] <= s[1]]
+
+
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
-    """Candidates that no strict pattern takes."""
+    """Candidates in the looser forms, whether or not a strict pattern takes them too."""
     found = []
     for match in SPELLED_AT.finditer(text):
         before = LOCAL_BEFORE.search(text, max(0, match.start() - 64), match.start())
@@ -215,21 +225,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Whole texts are searched. A null text counts as empty; other columns are ignored.
     """
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+    judged = "array<struct<kind: int, start: long, end: long, pattern: int>>"
+
+    @F.pandas_udf(f"strict {judged}, loose {judged}")
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
             strict, loose = [], []
-            for text in rows["text"]:
+            for text in texts:
                 text = text if isinstance(text, str) else ""
                 sure = strict_spans(text)
-                more = [c for c in loose_spans(text) if not any(c[1] < end and start < c[2] for _, start, end in sure)] \
-                    if len(text) else []
+                more = apart(loose_spans(text), sure)
                 strict.append([{"kind": k, "start": s, "end": e, "pattern": pattern_of(text, k, s, e, True)} for k, s, e in sure])
                 loose.append([{"kind": k, "start": s, "end": e, "pattern": pattern_of(text, k, s, e, False)} for k, s, e in more])
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "strict": strict, "loose": loose})
+            yield pd.DataFrame({"strict": strict, "loose": loose})
 
-    judged = "array<struct<kind: int, start: long, end: long, pattern: int>>"
-    found = stored(docs.select("doc_id", "text").mapInPandas(scan, f"doc_id long, strict {judged}, loose {judged}"),
-                   "personal-data")
+    found = stored(docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"), "personal-data")
     patterns = (found.select(F.explode(F.concat("strict", "loose")).alias("c")).groupBy("c.pattern").count().collect())
     taken = accepted_patterns({r["pattern"]: r["count"] for r in patterns})
     added = F.filter("loose", lambda c: c["pattern"].isin(taken)) if taken else F.slice("loose", 1, 0)

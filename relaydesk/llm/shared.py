@@ -24,6 +24,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` stored with a ``number`` for every row, so that rows without an id and rows
+    that repeat one can be told apart. Their columns are in the struct ``document``."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"),
+                              F.struct(*docs.columns).alias("document")), job)
+
+
 def with_running_total(df: DataFrame, group: str, order: str, out: str,
                        weight: Column | None = None, buckets: int = 256) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (default 1 a row) over the rows of the same

@@ -189,7 +189,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     ``n_shingles`` and ``component_id``, the smallest id that can be reached over pairs with
     a Jaccard similarity of ``percent`` % or more.
 
-    Texts without words have no shingles and are linked with nothing. Ids must not be null.
+    Texts without words have no shingles and are linked with nothing. Texts that share an
+    id are linked with each other's partners. A row without an id belongs to the component
+    of the documents with an equal set, or to none (null).
     """
     spark, size = docs.sparkSession, F.col("n_shingles")
     texts = docs.select("doc_id", "text")
@@ -208,10 +210,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     by_value = np.argsort(frequent)
     frequent, ranks = frequent[by_value], ranks[by_value]
 
-    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
+    @F.pandas_udf("n_shingles long, sum_a long, sum_b long, leading array<long>")
+    def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
             sizes, firsts, seconds, leading = [], [], [], []
-            for text in rows["text"]:
+            for text in batch:
                 shingles = shingle_set(text, words)
                 n = len(shingles)
                 sizes.append(n)
@@ -222,13 +225,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
                     rank = np.where(frequent[at] == shingles, ranks[at], 0)
                     shingles = shingles[np.argsort(rank, kind="stable")]
                 leading.append(shingles[:n - least_overlap(n, percent) + int(spare(n))].view(np.int64) if n else [])
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": sizes, "sum_a": firsts, "sum_b": seconds,
-                                "leading": leading})
+            yield pd.DataFrame({"n_shingles": sizes, "sum_a": firsts, "sum_b": seconds, "leading": leading})
 
-    sketches = stored(texts.mapInPandas(
-        sketch, "doc_id long, n_shingles long, sum_a long, sum_b long, leading array<long>"), "sketches")
+    sketches = stored(texts.select("doc_id", sketch("text").alias("found")).select("doc_id", "found.*"), "sketches")
     content = ["n_shingles", "sum_a", "sum_b"]
-    kept = (sketches.where(size > 0).groupBy(*content).agg(F.min(F.struct("doc_id", "leading")).alias("first"))
+    kept = (sketches.where((size > 0) & F.col("doc_id").isNotNull()).groupBy(*content).agg(F.min(F.struct("doc_id", "leading")).alias("first"))
             .select(*content, F.col("first.doc_id").alias("first_id"), F.col("first.leading").alias("leading")))
     kept = stored(kept, "distinct-sets")
 

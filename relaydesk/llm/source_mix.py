@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relaydesk.llm.shared import SPACE_CLASS, stored, with_running_total
+from relaydesk.llm.shared import SPACE_CLASS, numbered, stored, with_running_total
 
 #: Weights given to the sources in turn, ordered by name.
 WEIGHTS = (3, 1, 2)
@@ -76,19 +76,22 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 class SourceMix:
     """The mix of one documents table.
 
-    ``documents``: doc_id, size, source_size, target and start (the words of its source
-    before it). ``blocks``: one row per part of a document in a filled slot: shard, slot,
-    pass (0 for the first use of a block), doc_id, from_word, to_word (end exclusive).
+    ``documents``: number (of the row), doc_id, size, source_size, target and start (the
+    words of its source before it). ``blocks``: one row per part of a document in a filled
+    slot: shard, slot, pass (0 for the first use of a block), number, doc_id, from_word,
+    to_word (end exclusive).
 
-    A null text has no words and is never taken; null sources form one source; repeated
-    ids are separate documents of the mix but share a row in :meth:`taken`.
+    A null text has no words and is never taken; null sources form one source. Every row
+    is a document of its own, also without an id or with one that other rows have.
+    ``number`` may name a column of distinct row numbers; by default rows are counted.
     """
 
     def __init__(self, docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
                  repeats: float = REPEATS, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
-                 seed: int = 0):
+                 seed: int = 0, number: str | None = None):
         length, key = F.lit(block_words), F.lit(seed)
-        sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+        row = F.col(number) if number else F.monotonically_increasing_id()
+        sized = stored(docs.select(row.alias("number"), "doc_id", F.col("source").cast("string").alias("source"),
                                    F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
                                    .alias("source_key"), word_count(F.col("text")).alias("size")), "mix-sizes")
         totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
@@ -125,38 +128,39 @@ class SourceMix:
                           (F.col("_slot") % shard_slots).alias("slot")))
         begin, end = F.col("start"), F.col("start") + F.col("size")
         parts = (self.documents.where("size > 0")
-                 .select("source_number", "doc_id", "start", "size",
+                 .select("source_number", "number", "doc_id", "start", "size",
                          F.explode(F.sequence(F.floor(begin / length), F.floor((end - 1) / length))).alias("block"))
-                 .select("source_number", "block", "doc_id",
+                 .select("source_number", "block", "number", "doc_id",
                          (F.greatest(begin, F.col("block") * length) - begin).alias("from_word"),
                          (F.least(end, (F.col("block") + 1) * length) - begin).alias("to_word")))
         self.blocks = filled.hint("merge").join(parts, ["source_number", "block"])
 
     def taken(self) -> DataFrame:
-        """``doc_id`` and ``taken``: the words the mix takes of it, repeats counted."""
-        return self.blocks.groupBy("doc_id").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
-
-    def texts(self, docs: DataFrame) -> DataFrame:
-        """``docs`` as mixed: a row per document and pass that takes any of it, its text
-        cut to the words taken (with the spaces after them) and ``n_chars`` to match.
-        All other columns stay as they are."""
-        spans = (self.blocks.groupBy("doc_id", "pass")
-                 .agg(F.sort_array(F.collect_set(F.struct("from_word", "to_word"))).alias("spans"))
-                 .select(F.struct(F.col("doc_id").alias("id"), "spans").alias("_mixed")))
-        rows = docs.select(F.struct(*docs.columns).alias("_row"))
-        words = F.regexp_extract_all(F.col("_row.text"), F.lit(f"([^{SPACE_CLASS}]+[{SPACE_CLASS}]*)"))
-        cut = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
-            F.col("_mixed.spans"),
-            lambda s: F.slice(w, (s["from_word"] + 1).cast("int"), (s["to_word"] - s["from_word"]).cast("int")))),
-            ""))[0]
-        mixed = (rows.join(spans, F.col("_row.doc_id") == F.col("_mixed.id"))
-                 .select("_row", cut.alias("_text")))
-        new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-        return mixed.select(*[new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns])
+        """``number``, ``doc_id`` and ``taken``: the words the mix takes of it, repeats counted."""
+        return self.blocks.groupBy("number", "doc_id").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
+
+
+def mixed_texts(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as mixed: a row per document and pass that takes any of it, its text cut to
+    the words taken (with the spaces after them) and ``n_chars`` to match. All other
+    columns stay as they are. ``options`` are those of :class:`SourceMix`."""
+    rows = numbered(docs, "mix-documents")
+    mix = SourceMix(rows.select("number", *[F.col("document")[c].alias(c) for c in ("doc_id", "source", "text")]),
+                    number="number", **options)
+    spans = (mix.blocks.groupBy("number", "pass")
+             .agg(F.sort_array(F.collect_set(F.struct("from_word", "to_word"))).alias("spans")))
+    words = F.regexp_extract_all(F.col("document.text"), F.lit(f"([^{SPACE_CLASS}]+[{SPACE_CLASS}]*)"))
+    cut = F.transform(F.array(words), lambda w: F.array_join(F.flatten(F.transform(
+        F.col("spans"),
+        lambda s: F.slice(w, (s["from_word"] + 1).cast("int"), (s["to_word"] - s["from_word"]).cast("int")))),
+        ""))[0]
+    mixed = rows.join(spans, "number").select("document", cut.alias("mixed_text"))
+    new = {"text": F.col("mixed_text"), "n_chars": F.char_length("mixed_text").cast("long")}
+    return mixed.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """How many words the mix takes of every document in ``base``."""
     mix = SourceMix(spark.read.parquet(f"{base}/documents.parquet"))
-    return (mix.documents.join(mix.taken(), "doc_id", "left")
+    return (mix.documents.join(mix.taken().drop("doc_id"), "number", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))

@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SAMPLE_ROWS, CALIBRATION_QUERIES, RECALL = 20_000, 300, 0.97
 #: Branches per node, vectors per leaf aimed at, and the most leaves.
 BRANCHES, LEAF_ROWS, MOST_LEAVES = 8, 500, 16_384
-#: Vectors of a leaf that one task compares at most, about.
+#: Vectors of a leaf, and queries, that one task compares at most, about.
 CHUNK_ROWS = 4_000
 
 
@@ -89,10 +89,12 @@ class VectorTree:
             moving = moving[at[moving] >= 0]
         return -at - 1
 
-    def nearest_leaves(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves in best-bin-first order."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < visits:
+    def nearest_leaves(self, query: np.ndarray, visits: int, held: np.ndarray | None = None,
+                       least: int = 0) -> list[int]:
+        """The first ``visits`` leaves in best-bin-first order, and further ones until
+        ``least`` vectors are met, where ``held`` says how many each leaf has."""
+        queue, found, met = [(0.0, 0)], [], 0
+        while queue and (len(found) < visits or met < least):
             _, node = heapq.heappop(queue)
             while node >= 0:
                 centres, children = self.nodes[node]
@@ -103,6 +105,7 @@ class VectorTree:
                         heapq.heappush(queue, (float(gaps[c]), child))
                 node = children[best]
             found.append(-node - 1)
+            met += held[-node - 1] if held is not None else 0
         return found
 
     def calibrate(self, sample: np.ndarray, k: int, queries: int = CALIBRATION_QUERIES, recall: float = RECALL) -> None:
@@ -130,13 +133,15 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
     smaller id.
 
     Both tables have ``vec_id`` and ``embedding``, of one length; other columns are
-    ignored, and so are rows that are not :func:`usable`. Equal vectors are compared once:
-    only the ``k`` + 1 smallest ids of each can be among anyone's nearest.
+    ignored, and so are rows without an id or a :func:`usable` vector. Repeated rows count
+    once. Of equal vectors only the ``k`` + 1 smallest ids are compared, since no other can
+    be among anyone's nearest.
     """
-    rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-        usable(F.col("embedding")))
-    asked = queries.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-        usable(F.col("embedding")))
+    def taking_part(table: DataFrame) -> DataFrame:
+        vector = F.col("embedding").cast("array<double>")
+        return table.select("vec_id", vector.alias("embedding")).where(F.col("vec_id").isNotNull() & usable(vector))
+
+    rows, asked = taking_part(vectors), taking_part(queries).distinct()
     result = "query_id long, rank int, vec_id long, score double"
     total = rows.count()
     share = min(1.0, SAMPLE_ROWS / max(1, total))
@@ -155,17 +160,36 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(leaf=[tree.nearest_leaves(np.asarray(v), tree.visits) for v in batch["embedding"]])
+            yield batch.assign(leaf=[tree.nearest_leaves(np.asarray(v), tree.visits, held, k + 1)
+                                     for v in batch["embedding"]])
 
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    distinct = rows.withColumn("_copy", F.row_number().over(same)).where(F.col("_copy") <= k + 1).drop("_copy")
+    distinct = (rows.withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= k + 1)
+                .withColumn("before", F.lag("vec_id").over(same)).where("before IS NULL OR before <> vec_id")
+                .select("vec_id", "embedding"))
     filed = stored(distinct.mapInPandas(file, "vec_id long, embedding array<double>, leaf long"), "vectors")
-    chunks = {r["leaf"]: -(-r["count"] // CHUNK_ROWS) for r in filed.groupBy("leaf").count().collect()}
-    split = F.element_at(F.create_map(*[F.lit(x) for leaf, n in chunks.items() for x in (leaf, n)]), F.col("leaf"))
-    candidates = filed.withColumn("chunk", F.pmod(F.xxhash64("vec_id"), split))
-    visiting = (asked.mapInPandas(route, "vec_id long, embedding array<double>, leaf array<long>")
-                .select("vec_id", "embedding", F.explode("leaf").alias("leaf"))
-                .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(split, F.lit(1)) - 1)).alias("chunk")))
+    leaf_rows = filed.groupBy("leaf").count()
+    held = np.zeros(tree.leaves, np.int64)
+    for r in leaf_rows.collect():
+        held[r["leaf"]] = r["count"]
+    routed = stored(asked.mapInPandas(route, "vec_id long, embedding array<double>, leaf array<long>"), "queries")
+    visits = routed.select("vec_id", "embedding", F.explode("leaf").alias("leaf"))
+
+    # A crowded leaf is cut into chunks of vectors and parts of queries; every chunk meets every
+    # part. There are at most MOST_LEAVES leaves, so this table can go to every task.
+    cuts = F.broadcast(leaf_rows.select("leaf", F.ceil(F.col("count") / CHUNK_ROWS).alias("chunks")).join(
+        visits.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / CHUNK_ROWS).alias("parts")), "leaf"))
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count))
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    candidates = filed.join(cuts, "leaf").select(
+        "vec_id", "embedding", "leaf", one_of("chunks").alias("chunk"), each_of("parts").alias("part"))
+    visiting = visits.join(cuts, "leaf").select(
+        "vec_id", "embedding", "leaf", each_of("chunks").alias("chunk"), one_of("parts").alias("part"))
 
     def compare(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -180,7 +204,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
                 out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": gap[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    found = (visiting.groupBy("leaf", "chunk").cogroup(candidates.groupBy("leaf", "chunk"))
+    found = (visiting.groupBy("leaf", "chunk", "part").cogroup(candidates.groupBy("leaf", "chunk", "part"))
              .applyInPandas(compare, "query_id long, vec_id long, score double"))
     nearest = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)

@@ -199,15 +199,18 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
             return pd.DataFrame(rows, columns=columns)
 
         for rows in batches:
-            for doc, text in zip(rows["doc_id"].astype("object"), rows["text"]):
-                packer.add(None if pd.isna(doc) else int(doc), (words.ids(text) if isinstance(text, str) else b"") + end)
+            for doc, text in zip(rows["doc_id"], rows["text"]):
+                packer.add(doc, (words.ids(text) if isinstance(text, str) else b"") + end)
                 if len(packer.done) >= 2000:
                     yield ready()
         packer.close()
         yield ready()
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    # Ids travel as text: pandas would turn a column with a missing number into floats.
+    return (docs.select(F.col("doc_id").cast("string"), "text")
+            .mapInPandas(run, "doc_id string, start long, length long, ids binary, doc_tokens long, "
+                              "sequence_id long, offset long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

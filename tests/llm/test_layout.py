@@ -43,14 +43,14 @@ def test_mix_reaches_its_targets(docs, rows, no_docs):
         assert source.target <= 2 * source.source_size + 1e-6
         assert abs(sum(taken.get(i, 0) for i in own) - source.target) <= 64
         assert all(taken.get(i, 0) <= 2 * sizes[i] for i in own)
-    texts = mix.texts(docs)
+    texts = source_mix.mixed_texts(docs, block_words=32)
     assert texts.columns == docs.columns
     mixed: dict[int, int] = {}
     for r in texts.collect():
         mixed[r.doc_id] = mixed.get(r.doc_id, 0) + len(r.text.split())
         assert r.n_chars == len(r.text)
     assert mixed == taken
-    assert source_mix.SourceMix(no_docs).texts(no_docs).count() == 0
+    assert source_mix.mixed_texts(no_docs).count() == 0
 
 
 def test_permutations(spark):
