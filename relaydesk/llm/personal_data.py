@@ -1,8 +1,9 @@
 """Personal data: e-mail addresses, IP addresses, card and phone numbers.
 
-Strict patterns find most of it and their matches always count. Looser candidates, such
-as addresses written with "(at)" or phone numbers without a country code, are judged by
-weak supervision: a pattern, a checksum, a gazetteer and a context labeler vote on every
+Strict patterns find most of it and their matches always count. They read digits with
+single separators as one number, so numbers that stand next to each other fail together;
+their parts are candidates, and so are looser forms, such as addresses written with "(at)"
+or phone numbers without a country code. Candidates are judged by weak supervision: a pattern, a checksum, a gazetteer and a context labeler vote on every
 candidate; expectation-maximisation over how often each combination of votes occurs in
 the corpus estimates how far each labeler can be trusted; and a classifier trained on the
 resulting labels decides which candidates are added.
@@ -39,6 +40,10 @@ NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 CARD_LIKE = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE_LIKE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+#: A card number inside of a longer run of digits: in one piece or in four groups of four.
+CARD_PART = re.compile(r"(?<![0-9])(?=([0-9]{16,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9]))")
+#: Digits of a usual phone number with its country code.
+PHONE_DIGITS = 11
 #: Looser forms: an address with the at sign spelled out, and grouped digits.
 SPELLED_AT = re.compile(r" ?[(\[{] ?(?:at|AT) ?[)\]}] ?")
 LOCAL_BEFORE = re.compile(r"[A-Za-z0-9._%+-]{1,64}\Z")
@@ -120,6 +125,53 @@ def apart(spans: list[tuple[int, int, int]], taken: list[tuple[int, int, int]])
     return [s for s in spans if not (before := bisect_left(starts, s[2])) or reach[before - 1] <= s[1]]
 
 
+def without(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with NUL characters, which no pattern takes, in place of the ``spans``."""
+    kept, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if end > at:
+            start = max(start, at)
+            kept += text[at:start], "\0" * (end - start)
+            at = end
+    return "".join(kept) + text[at:] if kept else text
+
+
+def card_parts(text: str) -> list[tuple[int, int, int]]:
+    """Card numbers that pass their checksum inside of longer runs. Where two readings
+    overlap, one with the first digits of a payment card goes first, then the left one."""
+    found: dict[bool, list] = {True: [], False: []}
+    for match in CARD_PART.finditer(text):
+        own = found[match[1].startswith(CARD_STARTS)]
+        if passes_luhn(only_digits(match[1])) and not (own and own[-1][2] > match.start()):
+            own.append((CARD, *match.span(1)))
+    return found[True] + apart(found[False], found[True])
+
+
+def phone_parts(text: str) -> list[tuple[int, int, int]]:
+    """The phone numbers at the start of runs. A run too long for one number is cut behind
+    the group of digits that brings it closest to the usual length."""
+    found = []
+    for match in PHONE_LIKE.finditer(text):
+        ends, count = [], 0
+        for group in re.finditer("[0-9]+", match[0]):
+            count += len(group[0])
+            if count > 15:
+                break
+            if count >= 8:
+                ends.append((abs(count - PHONE_DIGITS), match.start() + group.end()))
+        if ends:
+            found.append((PHONE, match.start(), min(ends)[1] if count > 15 else match.end()))
+    return found
+
+
+def neighbour_spans(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Numbers that the strict patterns miss because others, ``taken`` or not, stand next to them."""
+    if not re.search("[0-9]", text):
+        return []
+    cards = card_parts(without(text, taken))
+    return cards + phone_parts(without(text, taken + cards))
+
+
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
     """Candidates in the looser forms, whether or not a strict pattern takes them too."""
     found = []
@@ -137,8 +189,8 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
-def pattern_of(text: str, kind: int, start: int, end: int, strict: bool) -> int:
-    """The candidate's votes and features in one number."""
+def pattern_of(text: str, kind: int, start: int, end: int, form: int) -> int:
+    """The candidate's votes and features in one number; ``form`` is the pattern labeler's vote."""
     span = text[start:end]
     digits = only_digits(span)
     if kind == EMAIL:
@@ -155,7 +207,7 @@ def pattern_of(text: str, kind: int, start: int, end: int, strict: bool) -> int:
     context = FOR if any(cue in before for cue in CUES[kind]) else NONE
     gaps = len(re.findall("[^0-9]+", span)) if kind != EMAIL else 0
     pattern = kind
-    for vote in (FOR if strict else AGAINST, check, known, context):
+    for vote in (form, check, known, context):
         pattern = pattern * 3 + vote
     return (pattern * (MOST_DIGITS + 1) + min(len(digits), MOST_DIGITS) * (kind != EMAIL)) * (MOST_GAPS + 1) + min(gaps, MOST_GAPS)
 
@@ -234,9 +286,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             for text in texts:
                 text = text if isinstance(text, str) else ""
                 sure = strict_spans(text)
-                more = apart(loose_spans(text), sure)
-                strict.append([{"kind": k, "start": s, "end": e, "pattern": pattern_of(text, k, s, e, True)} for k, s, e in sure])
-                loose.append([{"kind": k, "start": s, "end": e, "pattern": pattern_of(text, k, s, e, False)} for k, s, e in more])
+                parts = neighbour_spans(text, sure)
+                more = loose_spans(without(text, sure + parts))
+                sure, parts, more = ([{"kind": k, "start": s, "end": e, "pattern": pattern_of(text, k, s, e, form)} for k, s, e in spans]
+                                     for spans, form in ((sure, FOR), (parts, NONE), (more, AGAINST)))
+                strict.append(sure)
+                loose.append(parts + more)
             yield pd.DataFrame({"strict": strict, "loose": loose})
 
     found = stored(docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"), "personal-data")

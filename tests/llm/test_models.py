@@ -60,6 +60,21 @@ def test_personal_data(spark, docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_numbers_next_to_each_other(spark):
+    # Made-up numbers.
+    texts = {"7536784127813050 4845168114407329": [("card", 0, 16), ("card", 17, 33)],
+             "4111 1111 1111 1111 5500-0000-0000-0004": [("card", 0, 19), ("card", 20, 39)],
+             "4845168114407328 4845168114407329": [("card", 17, 33)],
+             "+1 (826) 555-4081 190.137.223.204": [("ip", 18, 33), ("phone", 0, 17)],
+             "+1 (826) 555-4081 4845168114407329": [("card", 18, 34), ("phone", 0, 17)],
+             "+1 (826) 555-4081 2024-05-01": [("phone", 0, 17)]}
+    plain = ["card 4111 1111 1111 1111", "call +1 (555) 010-9999", "host 10.1.2.3"] * 20
+    table = spark.createDataFrame(list(enumerate([*texts, *plain])), "doc_id long, text string")
+    found = {r.doc_id: sorted((personal_data.KINDS[s.kind], s.start, s.end) for s in r.spans)
+             for r in personal_data.find_personal_data(table).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_labelers_that_agree_are_trusted():
     votes = np.array([[2, 2, 2, 1], [0, 0, 1, 1], [2, 2, 1, 1], [0, 2, 1, 1]])
     chances = personal_data.label_chances(votes, np.array([500.0, 400.0, 90.0, 10.0]))
