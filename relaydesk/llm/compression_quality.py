@@ -5,6 +5,9 @@ compresses better with the dictionary it resembles; the difference of the two si
 normalised by their sum, is calibrated to the chance that the text is good. The
 calibration also sees how far the text shrinks at all, since the same difference means
 less for a text that repeats itself.
+
+Texts are compressed in short pieces. In one long frame the dictionary is soon forgotten,
+and only the beginning of the text would tell the two sizes apart.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ SAMPLE_ROWS = 3000
 DICTIONARY_BYTES = 112_640
 #: Dictionary samples are pieces of this many bytes.
 SAMPLE_BYTES = 2000
+#: Texts are compressed in pieces of this many bytes.
+PIECE_BYTES = 4096
 
 
 def build_dictionary(texts: list[str]) -> bytes:
@@ -62,7 +67,8 @@ class QualityModel:
         sizes = np.empty((len(texts), 3))
         for row, text in zip(sizes, texts):
             data = (text or "").encode("utf-8", "replace")
-            row[:] = (*(len(c.compress(data)) for c in self._compressors), len(data) + 8)
+            pieces = [data[i:i + PIECE_BYTES] for i in range(0, max(1, len(data)), PIECE_BYTES)]
+            row[:] = (*(sum(len(c.compress(p)) for p in pieces) for c in self._compressors), len(data) + 8 * len(pieces))
         difference = 10 * (sizes[:, 1] - sizes[:, 0]) / (sizes[:, 1] + sizes[:, 0])
         share = (sizes[:, 0] + sizes[:, 1]) / sizes[:, 2]
         return np.column_stack([np.ones(len(texts)), difference, share, difference * share, share ** 2, difference ** 2])
@@ -105,7 +111,9 @@ def fit_quality(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityM
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     rate = F.when(F.col("quality") == 1, F.lit(sample_rows / sizes.get(1, 1))).otherwise(
         F.lit(sample_rows / sizes.get(0, 1)))
-    sample = known.where(draw < rate * (1 << 30)).withColumn("build", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
+    # The highest rate holds for any label, so the join with the labels leaves out other texts early.
+    highest = max((sample_rows / n for n in sizes.values()), default=1.0)
+    sample = known.where((draw < highest * (1 << 30)) & (draw < rate * (1 << 30))).withColumn("build", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
 
     def dictionary(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")

@@ -47,6 +47,16 @@ def test_quality(spark, docs, no_docs):
     assert {r.score for r in compression_quality.score_quality(docs, unlabelled).collect()} == {0.5}
 
 
+def test_long_texts_are_judged_as_a_whole():
+    good, bad = sentences("abcdefgh", 4, 400), sentences("ijklmnop", 5, 400)
+    model = compression_quality.QualityModel(*map(compression_quality.build_dictionary, (good[:200], bad[:200])))
+    model.calibrate(model.features(good[200:] + bad[200:]), np.repeat([1, 0], 200))
+    start, rest = " ".join(good * 10), " ".join(bad * 30)
+    assert len(start) > 1 << 19
+    scores = model.scores([start, rest, start + rest, " ".join(bad * 10) + " ".join(good * 30)])
+    assert list(scores >= 0.5) == [True, False, False, True]
+
+
 def test_personal_data(spark, docs, no_docs):
     # Made-up addresses and numbers.
     texts = ["write to a.b@c.example.org or +1 (555) 010-9999 now", "4111 1111 1111 1112 4",
