@@ -53,17 +53,40 @@ def with_running_total(df: DataFrame, group: str, order: str, out: str,
             .select(*df.columns, out))
 
 
+def bucket_count(spark: SparkSession, path: str, wanted: int | None) -> int:
+    """The number of buckets of the table in ``path``, kept in a file that readers of the table
+    skip. A new table gets ``wanted`` or the session's number of shuffle partitions."""
+    files = spark._jvm.org.apache.hadoop.fs
+    folder, note = files.Path(path), files.Path(path, "_buckets")
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(note):
+        stream = system.open(note)
+        try:
+            return stream.readInt()
+        finally:
+            stream.close()
+    if not wanted and system.exists(folder) and len(system.listStatus(folder)):
+        raise ValueError(f"{path} holds files but not their number of buckets; pass the number they were written with")
+    buckets = wanted or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stream = system.create(note, False)
+    try:
+        stream.writeInt(buckets)
+    finally:
+        stream.close()
+    return buckets
+
+
 class SortedTable:
     """A Parquet table bucketed and sorted by a hash column, in a folder of its own.
 
     Joins on the key read it without a shuffle. Opening a folder that already holds the
-    table continues it, with the number of ``buckets`` it was made with; by default that is
-    the session's number of shuffle partitions, so each task writes one file. Nothing is
-    ever deleted.
+    table continues it, with the number of buckets it was made with, whatever ``buckets``
+    says; by default that is the session's number of shuffle partitions at the time, so each
+    task writes one file. Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, key: str, buckets: int | None = None):
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = bucket_count(spark, path, buckets)
         self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
         self.name = f"sorted_{uuid.uuid4().hex}"
         spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet "

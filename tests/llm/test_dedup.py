@@ -32,6 +32,20 @@ def test_exact_copies(spark, docs, rows, no_docs):
     assert digest_index.deduplicate(no_docs, digest_index.DigestIndex(spark, new_work_dir(spark, "none"))).count() == 0
 
 
+@pytest.mark.parametrize("partitions", ["3", "13"])
+def test_index_reopened_with_other_shuffle_partitions(spark, docs, rows, partitions):
+    path, before = new_work_dir(spark, "test-index"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        first = {r.doc_id: r.keep_id for r in digest_index.deduplicate(docs, digest_index.DigestIndex(spark, path)).collect()}
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        later = docs.withColumn("doc_id", docs["doc_id"] + 1000)
+        again = digest_index.deduplicate(later, digest_index.DigestIndex(spark, path)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(again) == len(rows) and {r.doc_id - 1000: r.keep_id for r in again} == first
+
+
 @pytest.mark.parametrize("batches, fan_in", [(4, 2), (1, 2), (6, 3)])
 def test_repeated_lines(spark, docs, rows, batches, fan_in):
     def key(line: str) -> str:
