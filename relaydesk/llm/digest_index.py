@@ -46,10 +46,12 @@ def deduplicate(docs: DataFrame, index: DigestIndex, batches: int = BATCHES) ->
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size`` (rows with this
     text), ``kept`` and ``digest`` (SHA-256 of the text without spaces).
 
-    Null and empty texts are one group. Other columns are ignored. With an index that
-    already holds a text, ``keep_id`` names the document kept earlier.
+    Null and empty texts are one group. Other columns are ignored. One row of each group is
+    ``kept``; if several have the id ``keep_id``, or none has an id, it is the longest
+    original of these. With an index that already holds a text, ``keep_id`` names the
+    document kept earlier, and a row is kept only if it has that id again.
     """
-    digests = stored(docs.select("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest"),
+    digests = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("number"), F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest"),
                                  F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars")), "digests")
     shares = [i / batches for i in range(1, batches)]
     cuts = digests.agg(F.percentile_approx("n_chars", shares, 1000)).first()[0] if shares else []
@@ -57,10 +59,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex, batches: int = BATCHES) ->
     for above, least in zip(edges, edges[1:]):
         batch = digests if above is None else digests.where(F.col("n_chars") < above)
         index.add(batch if least is None else batch.where(F.col("n_chars") >= least))
-    groups = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-    return (digests.join(groups.join(index.entries(), "digest"), "digest")
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    "digest"))
+    groups = digests.groupBy("digest").agg(F.count("*").alias("group_size")).join(index.entries(), "digest")
+    # Rows that repeat an id are reduced first, so each group has one row with the id to keep.
+    best = (digests.groupBy(F.col("digest").alias("of"), "doc_id")
+            .agg(F.min(F.struct(-F.col("n_chars"), "number")).alias("best")).select("of", "doc_id", "best.number"))
+    first = (index.entries().join(best, (F.col("digest") == F.col("of")) & F.col("keep_id").eqNullSafe(F.col("doc_id")))
+             .select("digest", F.col("number").alias("first")))
+    return (digests.join(groups.join(first, "digest", "left"), "digest")
+            .select("doc_id", "keep_id", "group_size", F.col("number").eqNullSafe(F.col("first")).alias("kept"), "digest"))
 
 
 def duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

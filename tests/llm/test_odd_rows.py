@@ -38,6 +38,16 @@ def test_every_row_gets_its_result(spark, odd, model):
         assert Counter(r.doc_id for r in result.select("doc_id").collect()) == IDS
 
 
+def test_one_row_of_each_text_is_kept(spark):
+    rows = [(None, "a b"), (None, "ab"), (1, "c"), (1, "c "), (1, "c"), (LARGE, "d"), (2, "d"), (2, "d"), (3, "e")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    path = new_work_dir(spark, "odd-index")
+    for _ in range(2):  # The same rows again keep the same ids.
+        found = digest_index.deduplicate(table, digest_index.DigestIndex(spark, path)).collect()
+        assert len(found) == len(rows)
+        assert Counter(r.doc_id for r in found if r.kept) == {None: 1, 1: 1, 2: 1, 3: 1}
+
+
 def test_components_of_rows_without_an_id(odd):
     found = {(r.doc_id, r.n_shingles > 0): r.component_id for r in signature_join.similar_documents(odd).collect()}
     assert found == {(None, True): 1, (None, False): None, (1, True): 1, (LARGE, True): LARGE, (4, False): 4}
