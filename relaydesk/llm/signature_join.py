@@ -38,9 +38,9 @@ WORDS, PERCENT = 5, 80
 #: Share of a set added to its leading part. Similar sets then share about as many leading
 #: shingles, which tells them from texts that have one passage in common.
 EXTRA_PERCENT = 6
-#: Documents from which the frequent shingles are learned, and how many must hold one.
-#: This only orders shingles; it never changes the result.
-SAMPLE_ROWS, FREQUENT = 4096, 4
+#: Shingles are counted in 2 ** SLOT_BITS slots, which are summed in parts of PART_SLOTS; one
+#: is frequent if FREQUENT documents hold it. This only orders shingles; it never changes the result.
+SLOT_BITS, PART_SLOTS, FREQUENT = 20, 1024, 4
 #: Shingles in a block of a family.
 BLOCK_SHINGLES = 1_000_000
 LEAF_DOCUMENTS = 16
@@ -110,6 +110,38 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(mixed(total))
 
 
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
+    """For each slot the magnitude of the number of documents that hold its shingles, over all
+    ``texts``; 0 if it is not frequent. What a usual slot holds by chance is taken off."""
+    parts = (1 << SLOT_BITS) // PART_SLOTS
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        for rows in batches:
+            for text in rows["text"]:
+                np.add.at(counts, slots(shingle_set(text, words)), 1)
+        filled = [(k, c.tobytes()) for k, c in enumerate(counts.reshape(parts, PART_SLOTS)) if c.any()]
+        yield pd.DataFrame(filled, columns=["part", "counts"])
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for rows in batches:
+            for part, counts in zip(rows["part"], rows["counts"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield pd.DataFrame([(k, c.tobytes()) for k, c in sums.items()], columns=["part", "counts"])
+
+    layout = "part long, counts binary"
+    total = np.zeros((parts, PART_SLOTS), np.int64)
+    for row in texts.select("text").mapInPandas(count, layout).repartition("part").mapInPandas(add, layout).collect():
+        total[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    above = total.ravel() - int(np.median(total))
+    return np.where(above >= FREQUENT, np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
+
+
 def least_overlap(size, percent: int):
     """Shingles that a set of ``size`` shares with any set similar to it, at least."""
     return (size * percent + 99) // 100
@@ -195,20 +227,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     spark, size = docs.sparkSession, F.col("n_shingles")
     texts = docs.select("doc_id", "text")
-    share = min(1.0, SAMPLE_ROWS / max(1, texts.count()))
-
-    def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = [shingle_set(t, words).view(np.int64) for t in rows["text"]]
-            yield pd.DataFrame({"shingle": np.concatenate(found) if found else np.empty(0, np.int64)})
-
-    common = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(share * (1 << 30)))
-              .mapInPandas(list_shingles, "shingle long").groupBy("shingle").count()
-              .where(F.col("count") >= FREQUENT).toPandas())
-    frequent = common["shingle"].to_numpy(np.int64).view(np.uint64)
-    ranks = np.log2(common["count"].to_numpy(float)).astype(np.int64)
-    by_value = np.argsort(frequent)
-    frequent, ranks = frequent[by_value], ranks[by_value]
+    ranks = shingle_ranks(texts, words)
 
     @F.pandas_udf("n_shingles long, sum_a long, sum_b long, leading array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -220,10 +239,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
                 sizes.append(n)
                 firsts.append(int(mixed(shingles + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64)))
                 seconds.append(int(mixed(shingles ^ np.uint64(0x5BD1E995)).sum(dtype=np.uint64).astype(np.int64)))
-                if n and len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-                    rank = np.where(frequent[at] == shingles, ranks[at], 0)
-                    shingles = shingles[np.argsort(rank, kind="stable")]
+                shingles = shingles[np.argsort(ranks[slots(shingles)], kind="stable")]
                 leading.append(shingles[:n - least_overlap(n, percent) + int(spare(n))].view(np.int64) if n else [])
             yield pd.DataFrame({"n_shingles": sizes, "sum_a": firsts, "sum_b": seconds, "leading": leading})
 

@@ -85,6 +85,15 @@ def test_similar_documents(docs, rows, words, percent):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_shingles_are_counted_over_all_documents(spark):
+    shared = "one line that few documents share"
+    texts = spark.range(20_000).selectExpr(
+        "id AS doc_id", f"IF(id % 2000 = 7, '{shared}', concat_ws(' ', id, id + 1, id * 3, id * 5, id * 7)) AS text")
+    ranks = signature_join.shingle_ranks(texts, 5)
+    assert all(ranks[signature_join.slots(signature_join.shingle_set(shared, 5))] == 3)
+    assert (ranks > 0).sum() < 10
+
+
 def test_similar_documents_of_nothing(no_docs):
     assert signature_join.similar_documents(no_docs).count() == 0
 
