@@ -5,8 +5,8 @@ another. N-grams whose ratio may be chance are left out; a logistic regression t
 the others, each scaled by its ratio, so that it starts from the naive Bayes answer and
 only corrects it where n-grams overlap.
 
-N-grams are hashed to a fixed number of slots. They are counted over all labelled texts in
-parallel; the regression is fitted on a bounded sample.
+N-grams are hashed to a fixed number of slots. The model learns from a bounded sample of the
+labelled texts, so its cost does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -20,16 +20,19 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaydesk.llm.shared import stored
+
 # Tasks carry this module's code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Lengths of the n-grams. A text counts as having a space at both ends.
 SHORTEST, LONGEST = 3, 6
 SLOT_BITS, PART_SLOTS = 18, 4096
-#: An n-gram is used if its log-count ratio is this many standard errors away from 0.
-CLEAR = 4.0
-#: About this many labelled documents fit the regression.
-SAMPLE_ROWS = 16_000
+#: An n-gram is used if its log-count ratio is this many standard errors away from 0 and it is
+#: among the clearest ones.
+CLEAR, MOST_SLOTS = 4.0, 4096
+#: About this many labelled documents are learned from.
+SAMPLE_ROWS = 12_000
 PENALTY = 0.1
 #: Characters hashed at a time.
 PIECE = 1 << 20
@@ -86,15 +89,16 @@ def log_count_ratios(counts: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """The log-count ratio of each slot, 0 where it isn't clear."""
     (others, toxic), (n_others, n_toxic) = counts.T, texts
     ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((others + 1) / (n_others + 2))
-    return np.where(np.abs(ratio) > CLEAR * np.sqrt(1 / (toxic + 1) + 1 / (others + 1)), ratio, 0.0)
+    errors = np.abs(ratio) / np.sqrt(1 / (toxic + 1) + 1 / (others + 1))
+    return np.where(errors > max(CLEAR, np.sort(errors)[-MOST_SLOTS - 1]), ratio, 0.0)
 
 
 def fit_weights(slots: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, start: float) -> np.ndarray:
     """Penalised logistic regression by the L-BFGS method: a weight per used slot, then the
     constant, which starts at ``start``."""
     features = np.flatnonzero(ratios)
-    at = np.searchsorted(features, np.concatenate([np.empty(0, np.int64), *slots]))
-    row = np.repeat(np.arange(len(slots)), [len(s) for s in slots])
+    at = np.searchsorted(features, np.concatenate(slots)).astype(np.int32)
+    row = np.repeat(np.arange(len(slots), dtype=np.int32), [len(s) for s in slots])
     scale = ratios[features][at]
 
     def loss(w: np.ndarray) -> tuple[float, np.ndarray]:
@@ -141,15 +145,19 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums + self.constant, -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (1 or 0); rows with a null text or another
-    label are left out, and repeated rows count as often as they come.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn from the ``text`` of the ``docs`` whose ``doc_id`` has a label ``toxic`` (1 or 0) in
+    ``labels``. Null texts and other labels are left out; repeated rows count as often as they
+    come. About ``sample_rows`` documents are used, chosen by a hash of their id.
 
-    The regression sees about ``sample_rows`` documents, chosen by a hash of their id. A text
-    without telling n-grams gets about the share of toxic texts; without any label that is 0.25.
+    A text without telling n-grams gets about the share of toxic texts; without any label that is 0.25.
     """
-    known = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("doc_id", "text", "toxic")
-    counts, texts = ngram_counts(known.select("text", "toxic"))
+    known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    drawn = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << 30)) < F.lit(
+        sample_rows / max(1, known.count()) * (1 << 30))
+    sample = stored(docs.where(drawn & F.col("text").isNotNull()).select("doc_id", "text")
+                    .join(known.where(drawn), "doc_id").select("text", "toxic"), "toxicity-sample")
+    counts, texts = ngram_counts(sample)
     ratios = log_count_ratios(counts, texts)
     share = (texts[1] + 0.5) / (texts.sum() + 2)
     weights, constant = np.zeros(len(ratios)), float(np.log(share / (1 - share)))
@@ -161,13 +169,10 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Toxicit
                 ngram_slots(t, used).astype(np.int32).tobytes() for t in rows["text"]]})
 
     if used.any():
-        draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-        sample = known.where(draw < F.lit(sample_rows / int(texts.sum()) * (1 << 30))).select("text", "toxic")
-        rows = sample.mapInPandas(reduce, "toxic int, slots binary").collect()
-        if len({r["toxic"] for r in rows}) == 2:
-            fitted = fit_weights([np.frombuffer(r["slots"], np.int32).astype(np.int64) for r in rows],
-                                 np.array([r["toxic"] for r in rows], float), ratios, constant)
-            weights[used], constant = fitted[:-1] * ratios[used], float(fitted[-1])
+        rows = sample.mapInPandas(reduce, "toxic int, slots binary").toPandas()
+        fitted = fit_weights([np.frombuffer(s, np.int32) for s in rows["slots"]], rows["toxic"].to_numpy(float),
+                             ratios, constant)
+        weights[used], constant = fitted[:-1] * ratios[used], float(fitted[-1])
     return ToxicityModel(weights, constant)
 
 
@@ -187,7 +192,6 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     without an id is neither learned from nor marked."""
     docs = spark.read.parquet(f"{base}/documents.parquet")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    labels = spark.read.parquet(f"{base}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs.where(~held_out), spark.read.parquet(f"{base}/labels.parquet").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.select("*", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))
