@@ -280,7 +280,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     tasks = (members.join(blocks, "family").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                     "doc_id", "shingles"))
+                     "doc_id", "shingles")
+             # Without this, Spark would leave all blocks of a family in the task that joined them.
+             .repartition("family", "x", "y"))
     links = components(tasks.groupBy("family", "x", "y").applyInPandas(link, "a long, b long"))
 
     groups = (kept.drop("leading").join(links, F.col("first_id") == F.col("node"), "left")

@@ -68,6 +68,14 @@ def test_stages_keep_clean_rows(spark, odd, scratch_dir):
     assert one_each == {None: 1, 1: 1, LARGE: 1, 4: 1}
 
 
+def test_repeated_ids_with_other_texts_stay(spark):
+    rows = [(1, GREEK), (1, OTHER), (1, OTHER), (2, GREEK + " more"), (None, OTHER), (None, "a text of its own"), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, table, "").collect()
+    assert sorted(map(str, kept)) == sorted(map(str, spark.createDataFrame(
+        [(2, GREEK + " more"), (1, OTHER), (None, "a text of its own"), (3, None)], table.schema).collect()))
+
+
 def test_vectors_without_an_id_or_repeated(spark):
     rows = [(None, [1.0, 2.0]), (LARGE, [1.0, 2.0]), (LARGE, [1.0, 2.0]), (2, [1.0, 3.0]), (2, [1.0, 3.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
