@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaydesk.llm import compression_quality, line_runs, signature_join, source_mix, window_packing
-from relaydesk.llm.shared import numbered, stored
+from relaydesk.llm.shared import stored
 from relaydesk.session import new_work_dir
 
 #: Documents scoring below this are removed.
@@ -41,16 +41,23 @@ def lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar texts. Repeated rows
-    are such a group; a row without an id stays only if nothing in its group has one."""
-    rows = numbered(docs, "distinct-documents")
-    groups = signature_join.similar_documents(
-        rows.select(F.col("number").alias("doc_id"), F.col("document.text").alias("text")))
-    ids = rows.select("number", F.col("document.doc_id").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull(), "id", "number"))
-    kept = (groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
-            .groupBy("component_id").agg(first.alias("first")).select("first.number"))
-    return rows.join(kept, "number", "left_semi").select("document.*")
+    """Keep the document with the smallest id of each group of similar texts. Equal rows are
+    such a group. Rows whose id other rows have too come behind all others, and rows without an
+    id last, so these stay only if nothing else in their group does."""
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+                      .select("doc_id", F.lit(True).alias("_repeated")), "repeated-ids")
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 3)
+    number = (F.when(F.col("doc_id").isNull(), own.bitwiseOR(F.lit(1 << 62)))
+              .when(F.col("_repeated"), own.bitwiseOR(F.lit(1 << 61))).otherwise(F.col("doc_id").cast("long")))
+    rows = docs.join(repeated, "doc_id", "left").withColumn("_number", number).select(*docs.columns, "_number")
+    groups = stored(signature_join.similar_documents(rows.select(F.col("_number").alias("doc_id"), "text"))
+                    .groupBy(F.col("doc_id").alias("_number"))
+                    .agg(F.count("*").alias("copies"), F.min("component_id").alias("first"))
+                    .where("copies > 1 OR first <> _number"), "groups")
+    # Most documents are in no group, so the join leaves out the few that are, by number alone.
+    copies = groups.where("first = _number").select("_number")
+    return (rows.join(groups, "_number", "left_anti")
+            .unionByName(rows.join(copies, "_number", "left_semi").dropDuplicates(["_number"])).select(*docs.columns))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
