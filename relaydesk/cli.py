@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import argparse
 
-from relaydesk.plans import anomaly, delivery, documents, headlines, intake, qa, sentiment, stores, telemetry
+from relaydesk.plans import (anomaly, athletes, delivery, documents, gateway, headlines, intake, qa, sentiment, stores,
+                             telemetry)
 from relaydesk.session import build_session
 from relaydesk.streaming import jobs as streams
 
-MODULES = (headlines, intake, documents, qa, sentiment, telemetry, anomaly, delivery, streams)
+MODULES = (headlines, intake, gateway, documents, qa, sentiment, telemetry, athletes, anomaly, delivery, streams)
+STORES = (stores, gateway, athletes)
 
 
 def find_job(name: str):
@@ -40,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"relaydesk-{args.job}", master=args.master)
     if args.job.startswith("store_"):
-        getattr(stores, args.job)(spark, args.base, args.out)
+        next(getattr(m, args.job) for m in STORES if hasattr(m, args.job))(spark, args.base, args.out)
         return
     find_job(args.job)(spark, args.base).write.format(args.format).mode(args.mode).save(args.out)
 

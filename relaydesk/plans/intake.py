@@ -15,6 +15,7 @@ from relaydesk.functions.keys import stable_id
 from relaydesk.functions.times import utc_day
 from relaydesk.operators.joins import left_join_spread
 from relaydesk.operators.ranking import top_n
+from relaydesk.operators.sequence import with_last, with_previous
 from relaydesk.sources.tables import drop_copies, read_events, read_table
 
 TICKETS_ROUTE = "POST /tickets"
@@ -151,6 +152,31 @@ def distinct_ticket_customers_approx(spark: SparkSession, base: str, rsd: float
                  F.approx_count_distinct("customer_name", rsd).alias("approx_customers")))
 
 
+RETRY_WINDOW_SECONDS = 60
+ALIKE = ("source", "customer_name", "issue_description", "issue", "priority")
+
+
+def ticket_retries(tickets: DataFrame, window_s: int = RETRY_WINDOW_SECONDS, bucket_seconds: int = 3600) -> DataFrame:
+    """Tickets received at most ``window_s`` seconds after one just like them, each with the
+    ``seq`` of the latest such ticket that is no retry itself.
+
+    Alike tickets are compared by a digest, so long texts are not shuffled, and in ranges of
+    time, so a very common ticket is spread over tasks.
+    """
+    rows = tickets.select("seq", "source", "ticket_id", "received_at", F.unix_micros("received_at").alias("micros"),
+                          F.sha2(F.to_json(F.struct(*ALIKE)), 256).alias("alike"))
+    bucket, order = F.floor(F.col("micros") / (bucket_seconds * 1_000_000)), ["received_at", "seq"]
+    gap = F.col("micros") - F.col("before.micros")
+    known = with_previous(rows, ["alike"], order, ["micros"], bucket, "before").withColumn("gap", gap).drop("before")
+    retry = F.coalesce(F.col("gap") <= window_s * 1_000_000, F.lit(False))
+    return (with_last(known, ["alike"], order, F.when(~retry, F.col("seq")), bucket, "first_seq").where(retry)
+            .select("seq", "source", "ticket_id", "first_seq", F.floor(F.col("gap") / 1_000_000).cast("long").alias("gap_s")))
+
+
+def retried_tickets(spark: SparkSession, base: str, window_s: int = RETRY_WINDOW_SECONDS) -> DataFrame:
+    return ticket_retries(ticket_rows(requests_on(spark, base, [TICKETS_ROUTE, PORTAL_ROUTE])), window_s)
+
+
 # ---------------------------------------------------------------- alerts
 
 def _not_text(member: Column) -> Column:

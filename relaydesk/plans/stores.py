@@ -36,6 +36,19 @@ def store_document_parsing(spark: SparkSession, base: str, out: str) -> None:
     sinks.store_rejects(rejects, f"{out}/document_rejects", "event_seq")
 
 
+def store_document_backfill(spark: SparkSession, base: str, out: str) -> None:
+    """``documents`` for the stored files that neither a notification nor an earlier run handled,
+    and ``backfilled``: the id and filename of each."""
+    documents = f"{out}/documents"
+    store_document_parsing(spark, base, out)
+    objects, earlier = read_table(spark, base, "stored_objects"), read_table(spark, base, "parsed_docs")
+    known = earlier.unionByName(spark.read.schema(earlier.schema).parquet(documents)).select("filename")
+    missed = D.missed_documents(objects, read_table(spark, base, "text_blocks"), known)
+    # The report goes first: if the run stops between the two, the next one adds what is missing.
+    sinks.append_new(missed.select("document_id", "filename"), f"{out}/backfilled", ["document_id"])
+    sinks.store_documents(missed, documents)
+
+
 def store_document_answers(spark: SparkSession, base: str, out: str) -> None:
     """``answers``: both question routes, answered from the earlier documents and from
     ``documents``, to which newly parsed ones are added first."""

@@ -1,7 +1,9 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from relaydesk.plans import intake as I
-from tests.helpers import requests_df
+from tests.helpers import T0, requests_df
 
 
 def test_api_ticket_defaults(spark):
@@ -71,3 +73,17 @@ def test_outcomes_one_per_request(spark, sf001):
     assert out.count() == distinct == out.select("seq").distinct().count()
     assert out.where(F.col("status_code").isNull()).count() == 0
     assert out.where((F.col("status_code") != 200) & F.col("error").isNull()).count() == 0
+
+
+def test_retried_tickets(spark):
+    # Made-up tickets: alike ones at 0, 40, 90 and 200 s, and one that differs only in a null.
+    alike = ("api", "Ann", "Broken", "Open", None, None)
+    rows = [(i, *alike[:1], f"t{i}", *alike[1:], T0 + dt.timedelta(seconds=s, milliseconds=900 * (i == 2)))
+            for i, s in enumerate([0, 40, 90, 200])]
+    rows += [(9, "api", "t9", "Ann", "Broken", "Open", "", None, T0 + dt.timedelta(seconds=10)),
+             (8, "api", "t8", "Bob", "Broken", "Open", None, None, T0), (7, "api", "t7", "Bob", "Broken", "Open", None, None, T0)]
+    tickets = spark.createDataFrame(rows, "seq long, source string, ticket_id string, customer_name string, "
+                                          "issue_description string, status string, issue string, priority string, received_at timestamp")
+    for seconds in (7, 60, 3600):
+        found = sorted(map(tuple, I.ticket_retries(tickets, bucket_seconds=seconds).collect()))
+        assert found == [(1, "api", "t1", 0, 40), (2, "api", "t2", 0, 50), (8, "api", "t8", 7, 0)]

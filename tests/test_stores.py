@@ -8,6 +8,7 @@ TABLES = {
     "store_ticket_intake": {"tickets": "ticket_id", "ticket_outcomes": "seq"},
     "store_alert_broadcast": {"outbox": "message_id"},
     "store_document_answers": {"documents": "document_id", "document_rejects": "event_seq", "answers": "seq"},
+    "store_document_backfill": {"documents": "document_id", "backfilled": "document_id"},
     "store_dead_letters": {"dead_letters": "message_id"},
 }
 
