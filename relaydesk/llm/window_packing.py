@@ -32,7 +32,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Partly filled windows a task keeps before it pours them together.
 MAX_OPEN = 4096
-#: Words whose ids a Python worker remembers, from one task to the next.
+#: Words whose ids a Python worker remembers, from one task to the next (about 150 bytes each).
 MAX_WORDS = 1_000_000
 #: Texts of only these characters mean the same to the tokenizer word by word: no space
 #: or letter here is treated differently by Python and by the tokenizer's normaliser.
@@ -45,10 +45,10 @@ class WordIds(dict):
     """Token ids (little-endian 32-bit) of words. The tokenizer drops white space and
     never joins across it, so a text's ids are those of its words in a row."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_words: int = MAX_WORDS):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.plain = regex.compile(PLAIN)
 
     def encoded(self, text: str) -> bytes:
@@ -61,7 +61,7 @@ class WordIds(dict):
             ids = self[letters] + self[word[len(letters):]]
         else:
             ids = self.encoded(word)
-        if len(self) >= MAX_WORDS:
+        if len(self) >= self.most_words:
             self.clear()
         self[word] = ids
         return ids
@@ -80,12 +80,13 @@ class WordIds(dict):
         return b"".join(found)
 
 
-def worker_words(path: str) -> WordIds:
+def worker_words(path: str, most_words: int) -> WordIds:
     """The word ids of this Python worker, made by its first task. They live in a module of
     their own because this one arrives anew with every task."""
     kept = sys.modules.setdefault("relaydesk_worker_words", types.ModuleType("relaydesk_worker_words"))
     if path not in vars(kept):
         vars(kept)[path] = WordIds(path)
+    vars(kept)[path].most_words = most_words
     return vars(kept)[path]
 
 
@@ -179,20 +180,22 @@ class Packer:
             self._finish(take(min(self.window, 1 << (left.bit_length() - 1))))
 
 
-def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW,
+         most_words: int = MAX_WORDS) -> DataFrame:
     """Pack ``doc_id`` and the whole ``text`` of every row; other columns are ignored.
 
     A row per piece: ``doc_id``, ``start`` (ids of the document before it), ``length``,
     ``ids`` (little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in that
     sequence. A null text counts as empty: only the end id is packed. Repeated rows are
     packed once each. ``tokenizer_dir`` defaults to the environment's TOKENIZER_DIR.
+    ``most_words`` trades memory for time: a worker remembers the ids of that many words.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     end = np.array([END_ID], "<u4").tobytes()
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, packer = worker_words(path), Packer(window, TaskContext.get().partitionId() << 40)
+        words, packer = worker_words(path, most_words), Packer(window, TaskContext.get().partitionId() << 40)
 
         def ready() -> pd.DataFrame:
             rows, packer.done = packer.done, []
