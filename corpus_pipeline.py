@@ -66,8 +66,9 @@ def mixture(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Pack the texts into token windows."""
-    return window_packing.pack(docs)
+    """Pack the texts into token windows. The executors still hold memory from the stages before,
+    so the workers remember fewer words than they do when packing alone."""
+    return window_packing.pack(docs, most_words=window_packing.MAX_WORDS // 2)
 
 
 STAGES = [
