@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import argparse
 
-from relaydesk.plans import (anomaly, athletes, delivery, documents, gateway, headlines, intake, qa, sentiment, stores,
-                             telemetry)
+from relaydesk.plans import (anomaly, athletes, delivery, documents, drift, gateway, headlines, intake, qa, queued, sentiment,
+                             stores, telemetry)
 from relaydesk.session import build_session
 from relaydesk.streaming import jobs as streams
 
-MODULES = (headlines, intake, gateway, documents, qa, sentiment, telemetry, athletes, anomaly, delivery, streams)
-STORES = (stores, gateway, athletes)
+MODULES = (headlines, intake, gateway, documents, qa, sentiment, telemetry, athletes, anomaly, delivery, drift, queued,
+           streams)
+STORES = (stores, gateway, athletes, queued)
 
 
 def find_job(name: str):

@@ -61,11 +61,43 @@ def is_number(value: Column) -> Column:
     return F.regexp_like(F.schema_of_variant(value), F.lit(_NUMBER_TYPES))
 
 
-def as_text(value: Column) -> Column:
-    """A member as text: strings as sent, JSON null as NULL, anything else its JSON text."""
+#: Cuts valid JSON into strings, brackets, colons, commas and what lies between them.
+_PIECES = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{}:,]|[^"\[\]{}:,]++'
+
+
+def sent_text(body: Column, key: str) -> Column:
+    """The text of top-level member ``key`` exactly as the valid object ``body`` holds it,
+    without the white space around it; '' when the object has no such member.
+
+    A fold over the pieces of the body keeps the nesting depth, the last string of the outer
+    object (its key, when a colon follows) and where the wanted value begins and ends.
+    """
+    def step(s: Column, piece: Column) -> Column:
+        outer, first = s["depth"] == 1, F.substring(piece, 1, 1)
+        name = F.when(F.contains(piece, F.lit("\\")),
+                      F.get_json_object(F.concat(F.lit('{"k":'), piece, F.lit("}")), "$.k")) \
+            .otherwise(F.substring(piece, F.lit(2), F.char_length(piece) - 2))
+        begins = outer & (piece == ":") & (s["name"] == key) & (s["begin"] == 0)
+        ends = outer & piece.isin(",", "}") & (s["begin"] > 0) & (s["end"] == 0)
+        deeper = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        return F.struct((s["depth"] + deeper).alias("depth"), (s["at"] + F.char_length(piece)).alias("at"),
+                        F.when(outer & (first == '"'), name).otherwise(s["name"]).alias("name"),
+                        F.when(begins, s["at"] + 1).otherwise(s["begin"]).alias("begin"),
+                        F.when(ends, s["at"]).otherwise(s["end"]).alias("end"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(1).alias("at"), F.lit(None).cast("string").alias("name"),
+                     F.lit(0).alias("begin"), F.lit(0).alias("end"))
+    return F.aggregate(F.regexp_extract_all(body, F.lit(_PIECES), F.lit(0)), start, step,
+                       lambda s: F.btrim(F.substring(body, s["begin"], s["end"] - s["begin"]), F.lit(" \t\r\n")))
+
+
+def member_text(key: str, body: str = "body", prefix: str = "_m_") -> Column:
+    """Member ``key``, attached by :func:`attach_parsed`, as text: strings as they are, JSON null
+    (or no such member) as NULL, anything else as its JSON text in the body (:func:`sent_text`)."""
+    value = F.col(prefix + key)
     return (F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
             .when(is_string(value), F.try_variant_get(value, "$", "string"))
-            .otherwise(F.to_json(value)))
+            .otherwise(sent_text(F.col(body), key)))
 
 
 def attach_parsed(df, body: str = "body", keys=(), prefix: str = "_m_"):
@@ -89,10 +121,9 @@ def attach_parsed(df, body: str = "body", keys=(), prefix: str = "_m_"):
     return out
 
 
-def text_or_default_of(value: Column, default: str | None) -> Column:
-    """Like ``dict.get(key, default)`` for a member extracted with :func:`field`: the
-    default only when the key is absent; otherwise the member as text (:func:`as_text`)."""
-    return F.when(value.isNull(), F.lit(default)).otherwise(as_text(value))
+def member_text_or(key: str, default: str | None) -> Column:
+    """Like ``dict.get(key, default)``: the default only when the key is absent, else :func:`member_text`."""
+    return F.when(F.col("_m_" + key).isNull(), F.lit(default)).otherwise(member_text(key))
 
 
 def string_of(value: Column) -> Column:

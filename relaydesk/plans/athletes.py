@@ -8,10 +8,10 @@ itself and the newer delivery batches alone, in any steps, and equals one built
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relaydesk.functions.times import iso_second_time
+from relaydesk.functions.times import iso_second_day, iso_second_time
 from relaydesk.operators.ranking import latest_by_key
 from relaydesk.operators.sequence import with_last
 from relaydesk.operators.table_set import TableSet
@@ -112,3 +112,43 @@ def training_load(activities: DataFrame, readings: DataFrame, bucket_seconds: in
 
 def activity_vitals(spark: SparkSession, base: str) -> DataFrame:
     return training_load(TM.activity_vault(spark, base), TM.vitals_ingest(spark, base))
+
+
+# ---------------------------------------------------------------- effort against the weeks before
+
+BASELINE_DAYS = 28
+
+
+def effort_by_day(readings: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """Each athlete's heart beats per km on every day with readings, against all their readings of
+    the ``baseline_days`` calendar days before it.
+
+    ``readings`` has ``athlete``, ``timestamp``, ``hr`` and ``pace``; those without a valid time are
+    left out. Days are summed up first, and a day's baseline is put together from at most
+    ``baseline_days`` such sums, so a busy athlete's readings never meet in one task.
+    """
+    beats = F.round(F.col("hr") * F.col("pace"), 4)
+    days = (readings.select("athlete", iso_second_day(F.col("timestamp")).alias("day"), beats.alias("beats"))
+            .where("day IS NOT NULL").groupBy("athlete", "day")
+            .agg(F.count("*").alias("readings"), F.avg("beats").alias("beats_per_km"),
+                 F.var_pop("beats").alias("_spread"), F.min("beats").alias("_least"), F.max("beats").alias("_most")))
+    before = Window.partitionBy("athlete").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
+    known = F.struct("readings", "beats_per_km", "_spread")
+    rows = (days.withColumn("_days", F.collect_list(known).over(before))
+            .withColumn("baseline_readings", F.coalesce(F.sum("readings").over(before), F.lit(0)))
+            .withColumn("_varies", F.min("_least").over(before) < F.max("_most").over(before)))
+
+    def mean_of(value) -> Column:
+        return F.try_divide(F.aggregate("_days", F.lit(0.0), lambda s, d: s + d["readings"] * value(d)),
+                            F.col("baseline_readings"))
+
+    rows = rows.withColumn("baseline", mean_of(lambda d: d["beats_per_km"]))
+    off = mean_of(lambda d: d["_spread"] + F.pow(d["beats_per_km"] - F.col("baseline"), F.lit(2.0)))
+    deviation = F.when(F.col("_varies"), F.round((F.col("beats_per_km") - F.col("baseline")) / F.sqrt(off), 6))
+    return rows.select("athlete", "day", "readings", "beats_per_km", "baseline_readings", "baseline",
+                       deviation.alias("deviation"))
+
+
+def overtraining_watch(spark: SparkSession, base: str, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """Days on which a heart works harder for the pace than in the four weeks before stand out."""
+    return effort_by_day(TM.vitals_ingest(spark, base), baseline_days)

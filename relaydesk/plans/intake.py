@@ -62,8 +62,8 @@ def api_tickets(requests: DataFrame) -> DataFrame:
     return (parsed.where(F.col("_obj").isNotNull())
             .select("seq", "received_at",
                     stable_id("ticket", F.lit(TICKETS_ROUTE), F.col("seq")).alias("ticket_id"),
-                    J.text_or_default_of(F.col("_m_name"), "Unknown").alias("customer_name"),
-                    J.text_or_default_of(F.col("_m_issue"), "No description").alias("issue_description"),
+                    J.member_text_or("name", "Unknown").alias("customer_name"),
+                    J.member_text_or("issue", "No description").alias("issue_description"),
                     F.lit("Open").alias("status")))
 
 
@@ -102,9 +102,9 @@ def portal_tickets(requests: DataFrame) -> DataFrame:
                     F.when(F.col("status_code") == 400, missing_members(PORTAL_REQUIRED))
                     .otherwise(F.array().cast("array<string>")).alias("missing"),
                     F.when(accepted, stable_id("ticket", F.lit(PORTAL_ROUTE), F.col("seq"))).alias("ticket_id"),
-                    F.when(accepted, J.as_text(F.col("_m_customer_name"))).alias("customer_name"),
-                    F.when(accepted, J.as_text(F.col("_m_issue"))).alias("issue"),
-                    F.when(accepted, J.text_or_default_of(F.col("_m_priority"), "Normal")).alias("priority")))
+                    F.when(accepted, J.member_text("customer_name")).alias("customer_name"),
+                    F.when(accepted, J.member_text("issue")).alias("issue"),
+                    F.when(accepted, J.member_text_or("priority", "Normal")).alias("priority")))
 
 
 def portal_ticket_intake(spark: SparkSession, base: str) -> DataFrame:
@@ -195,13 +195,13 @@ def alert_outcomes(requests: DataFrame, topic: str = DEFAULT_TOPIC,
     """Every alert request with status 200 or 500; accepted ones carry the alert."""
     parsed = J.attach_parsed(requests.where(F.col("route") == ALERTS_ROUTE), keys=["subject", "message"])
     ok = F.col("status_code") == 200
-    subject = F.substring(J.text_or_default_of(F.col("_m_subject"), DEFAULT_ALERT_SUBJECT), 1, MAX_SUBJECT_CHARS)
+    subject = F.substring(J.member_text_or("subject", DEFAULT_ALERT_SUBJECT), 1, MAX_SUBJECT_CHARS)
     return (parsed.withColumn("status_code", alert_status(F.col("body"), F.col("_kind")).cast("int"))
             .select("seq", "received_at", "status_code",
                     F.when(ok, F.lit(topic)).alias("topic"),
                     F.when(ok, stable_id("alert", F.lit(topic), F.col("seq"))).alias("message_id"),
                     F.when(ok, subject).alias("subject"),
-                    F.when(ok, J.text_or_default_of(F.col("_m_message"), default_message)).alias("message")))
+                    F.when(ok, J.member_text_or("message", default_message)).alias("message")))
 
 
 def build_alerts(requests: DataFrame, topic: str = DEFAULT_TOPIC,

@@ -70,7 +70,7 @@ def ask_requests(requests: DataFrame) -> DataFrame:
     """Ask requests with an object body and a non-empty string document_id."""
     reqs = ask_document_ids(requests.where(F.col("route").isin(*ASK_ROUTES)))
     return (reqs.where(F.col("document_id").isNotNull())
-            .select("seq", "route", "received_at", "document_id", J.as_text(F.col("_m_question")).alias("question")))
+            .select("seq", "route", "received_at", "document_id", J.member_text("question").alias("question")))
 
 
 def lookup(asks: DataFrame, docs: DataFrame) -> DataFrame:
@@ -217,15 +217,15 @@ def answer_requests(requests: DataFrame, docs: DataFrame) -> DataFrame:
     Bodies are parsed once and each request is joined once to the per-document
     sentence table, which decides both 404 and the answer.
     """
-    parsed = ask_document_ids(requests.where(F.col("route").isin(*ASK_ROUTES)))
+    parsed = (ask_document_ids(requests.where(F.col("route").isin(*ASK_ROUTES)))
+              .withColumn("question", J.member_text("question")))
     sents = document_sentences(docs).withColumn("_found", F.lit(True))
     joined = left_join_spread(parsed, sents, "document_id", "seq")
     status = (F.when((F.col("_kind") != "object") | F.col("document_id").isNull(), F.lit(500))
               .when(F.col("_found").isNull(), F.lit(404)).otherwise(F.lit(200)))
-    question = J.as_text(F.col("_m_question"))
-    overlap, answer = best_sentence(F.col("sents"), question)
+    overlap, answer = best_sentence(F.col("sents"), F.col("question"))
     rows = joined.select("seq", "route", "received_at", "document_id", status.cast("int").alias("status_code"),
-                         question.alias("question"), overlap.alias("overlap"), answer.alias("answer"))
+                         "question", overlap.alias("overlap"), answer.alias("answer"))
     ruled = enforce_guardrails(rows.withColumn("_plain", F.col("answer")))
     is_support = F.col("route") == SUPPORT_ROUTE
     ok = F.col("status_code") == 200

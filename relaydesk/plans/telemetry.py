@@ -39,7 +39,7 @@ def normalize_activity(messages: DataFrame) -> DataFrame:
     df = J.attach_parsed(messages, keys=[key for _, key, _ in ACTIVITY_FIELDS])
     ok = obj.isNotNull()
     for name, key, default in ACTIVITY_FIELDS:
-        df = df.withColumn(name, F.when(ok, J.text_or_default_of(F.col("_m_" + key), default)))
+        df = df.withColumn(name, F.when(ok, J.member_text_or(key, default)))
     error = (F.when(~ok, F.lit("malformed"))
              .when(_bad_key(F.col("_m_athlete"), F.col("athlete_id")) |
                    _bad_key(F.col("_m_timestamp"), F.col("training_timestamp")), F.lit("bad_key")))

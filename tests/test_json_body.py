@@ -27,12 +27,23 @@ def test_absent_null_and_non_string_members(spark):
     df = spark.createDataFrame([('{"name": null, "issue": ""}',), ('{}',), ('{"name": 7507, "issue": {"a": [1]}}',),
                                 ('{"name": " Kim ", "issue": "x"}',)], "body string")
     parsed = J.attach_parsed(df, keys=["name", "issue"])
-    rows = parsed.select(J.text_or_default_of(F.col("_m_name"), "Unknown").alias("n"),
-                         J.text_or_default_of(F.col("_m_issue"), "No description").alias("i")).collect()
-    assert [(r.n, r.i) for r in rows] == [(None, ""), ("Unknown", "No description"), ("7507", '{"a":[1]}'),
+    rows = parsed.select(J.member_text_or("name", "Unknown").alias("n"),
+                         J.member_text_or("issue", "No description").alias("i")).collect()
+    assert [(r.n, r.i) for r in rows] == [(None, ""), ("Unknown", "No description"), ("7507", '{"a": [1]}'),
                                           (" Kim ", "x")]
 
 
+def test_members_keep_the_text_they_were_sent_with(spark):
+    # Made-up values; keys also appear inside strings and nested objects, and one is escaped.
+    sent = ['{"b": 1,  "a": 2}', "1.50", "1e3", "-0", "true", '[1, "name", {"issue" : "}"}]', "12345678901234567890.10",
+            '{"name": {"x": ["]", "\\\\", "\\""]}, "é": "😀, "}', "[]", "{ }"]
+    bodies = [f'{{"issue":"x, \\"name\\": 3", "o":{{"name":9}} , "{key}" :\n {value} {end}'
+              for value in sent for key in ("name", "n\\u0061me") for end in ("}", ', "z": {"name": 1} } ')]
+    df = J.attach_parsed(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string"), keys=["name"])
+    got = [r.n for r in df.select("i", J.member_text("name").alias("n")).orderBy("i").collect()]
+    assert got == [value for value in sent for _ in range(4)]
+
+
 def _python_kind(body):
     if body is None:
         return "absent", None, False
