@@ -10,12 +10,14 @@ document id, which makes the owner the smallest id that holds the line.
 
 from __future__ import annotations
 
+import json
 import string
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaydesk.llm.shared import SPACES, SortedTable, stored
+from relaydesk.llm.shared import SPACES, SortedTable, latest_note, stored, write_note
 from relaydesk.session import new_work_dir
 
 #: Shorter lines are never removed.
@@ -42,17 +44,22 @@ def document_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 class LineRuns:
-    """The runs of one corpus, under ``path``. Compacted runs are replaced, not deleted."""
+    """The runs of one corpus, under ``path``. Compacted runs are replaced, not deleted.
+
+    A file lists the runs of every level after each batch, so a later session that opens the same
+    folder goes on where the last complete batch ended.
+    """
 
     def __init__(self, spark: SparkSession, path: str, fan_in: int = FAN_IN, buckets: int | None = None):
         self.spark, self.path, self.fan_in, self.buckets = spark, path, fan_in, buckets
-        self.levels: list[list[SortedTable]] = [[]]
-        self.written = 0
+        self.batches, listed = latest_note(spark, path)
+        self.levels = [[self._run(f"{path}/{name}") for name in level] for level in json.loads(listed or "[[]]")]
+
+    def _run(self, path: str) -> SortedTable:
+        return SortedTable(self.spark, path, "line_hash bigint, line_check bigint, owner bigint", "line_hash", self.buckets)
 
     def _write(self, rows: DataFrame) -> SortedTable:
-        self.written += 1
-        run = SortedTable(self.spark, f"{self.path}/run-{self.written}",
-                          "line_hash bigint, line_check bigint, owner bigint", "line_hash", self.buckets)
+        run = self._run(f"{self.path}/run-{uuid.uuid4().hex}")
         run.append(rows)
         return run
 
@@ -71,6 +78,9 @@ class LineRuns:
                     self.levels.append([])
                 self.levels[k + 1].append(self._write(merged))
                 level.clear()
+        self.batches += 1
+        write_note(self.spark, self.path, self.batches,
+                   json.dumps([[run.path.rsplit("/", 1)[1] for run in level] for level in self.levels]))
 
     def owners(self) -> DataFrame:
         """Every line seen, with the document that owns it."""

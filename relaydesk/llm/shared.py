@@ -76,6 +76,35 @@ def bucket_count(spark: SparkSession, path: str, wanted: int | None) -> int:
     return buckets
 
 
+def latest_note(spark: SparkSession, folder: str) -> tuple[int, str | None]:
+    """The number and text of the newest note that :func:`write_note` left in ``folder``; 0 and None without any."""
+    files = spark._jvm.org.apache.hadoop.fs
+    found = files.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    notes = found.globStatus(files.Path(folder, "_note-*")) or []
+    number = max((int(note.getPath().getName().rsplit("-", 1)[1]) for note in notes), default=0)
+    if not number:
+        return 0, None
+    stream = found.open(files.Path(folder, f"_note-{number}"))
+    try:
+        return number, stream.readUTF()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, folder: str, number: int, text: str) -> None:
+    """Leave a short text in ``folder``. It appears under its number only when it is complete."""
+    files = spark._jvm.org.apache.hadoop.fs
+    system = files.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    draft = files.Path(folder, f"_draft-{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.writeUTF(text)
+    finally:
+        stream.close()
+    if not system.rename(draft, files.Path(folder, f"_note-{number}")):
+        raise OSError(f"could not write note {number} in {folder}")
+
+
 class SortedTable:
     """A Parquet table bucketed and sorted by a hash column, in a folder of its own.
 

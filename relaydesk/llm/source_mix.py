@@ -82,7 +82,8 @@ class SourceMix:
     to_word (end exclusive).
 
     A null text has no words and is never taken; null sources form one source. Every row
-    is a document of its own, also without an id or with one that other rows have.
+    is a document of its own, also without an id or with one that other rows have. Rows are laid
+    out by id and text, so the same documents give the same mix however they are partitioned.
     ``number`` may name a column of distinct row numbers; by default rows are counted.
     """
 
@@ -93,7 +94,8 @@ class SourceMix:
         row = F.col(number) if number else F.monotonically_increasing_id()
         sized = stored(docs.select(row.alias("number"), "doc_id", F.col("source").cast("string").alias("source"),
                                    F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-                                   .alias("source_key"), word_count(F.col("text")).alias("size")), "mix-sizes")
+                                   .alias("source_key"), word_count(F.col("text")).alias("size"),
+                                   F.struct("doc_id", F.xxhash64("text")).alias("place")), "mix-sizes")
         totals = sized.groupBy("source", "source_key").agg(F.sum("size").alias("source_size"))
         blocks = F.ceil(F.col("source_size") / length)
         slots = F.when(F.col("source_size") > 0, F.least(
@@ -105,7 +107,7 @@ class SourceMix:
                          .withColumn("first_slot", F.coalesce(F.sum("n_slots").over(by_number), F.lit(0)))
                          .withColumn("all_slots", F.sum("n_slots").over(Window.partitionBy())), "mix-sources")
         self.sources = sources
-        placed = with_running_total(sized, "source_key", "doc_id", "start", F.col("size"))
+        placed = with_running_total(sized, "source_key", "place", "start", F.col("size")).drop("place")
         self.documents = placed.join(sources.select("source_key", "source_number", "source_size", "target"),
                                      "source_key")
 

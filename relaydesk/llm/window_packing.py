@@ -18,7 +18,7 @@ import types
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Partly filled windows a task keeps before it pours them together.
+#: Partly filled windows a task holds in memory; when there are more, it finishes the fuller half.
 MAX_OPEN = 4096
+#: Pieces a task hands on at a time.
+READY = 500
 #: Words whose ids a Python worker remembers, from one task to the next.
 MAX_WORDS = 1_000_000
 #: Texts of only these characters mean the same to the tokenizer word by word: no space
@@ -143,11 +145,11 @@ class Packer:
         counts[level + length] += 1
         self.n_open += 1
         if self.n_open >= self.max_open:
-            self.close()
+            self.close(keep=self.max_open // 2)
 
-    def close(self) -> None:
-        """Finish every open window without padding: the emptiest are poured into the gaps
-        of the fullest, and the last one is cut at powers of two."""
+    def close(self, keep: int = 0) -> None:
+        """Finish the fullest open windows without padding until at most ``keep`` are left: the
+        emptiest are poured into their gaps. Without ``keep`` the last one is cut at powers of two."""
         stock = [pieces for level in sorted(self.open) for pieces in self.open[level]]
         self.open, self.n_open = {}, 0
         self.counts[:] = 0
@@ -166,7 +168,7 @@ class Packer:
                 room -= length
             return taken
 
-        while stock:
+        while len(stock) > keep:
             fullest = stock.pop()
             room = self.window - sum(len(p[2]) // 4 for p in fullest)
             filled = fullest + take(room)
@@ -174,6 +176,13 @@ class Packer:
                 self._finish(filled)
             else:
                 supply.extend(reversed(filled))
+        if keep:
+            for pieces in [*stock, supply[::-1]] if supply else stock:
+                level = sum(len(p[2]) // 4 for p in pieces)
+                self.open.setdefault(level, []).append(pieces)
+                self.counts[level] += 1
+                self.n_open += 1
+            return
         while supply:
             left = sum(len(p[2]) // 4 for p in supply)
             self._finish(take(min(self.window, 1 << (left.bit_length() - 1))))
@@ -189,28 +198,28 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     end = np.array([END_ID], "<u4").tobytes()
-    columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    row = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, packer = worker_words(path), Packer(window, TaskContext.get().partitionId() << 40)
 
-        def ready() -> pd.DataFrame:
-            rows, packer.done = packer.done, []
-            return pd.DataFrame(rows, columns=columns)
+        def ready() -> pa.RecordBatch:
+            pieces, packer.done = packer.done, []
+            return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in
+                                               zip(zip(*pieces) if pieces else [[]] * len(row), row.types)], schema=row)
 
-        for rows in batches:
-            for doc, text in zip(rows["doc_id"], rows["text"]):
-                packer.add(doc, (words.ids(text) if isinstance(text, str) else b"") + end)
-                if len(packer.done) >= 2000:
+        for batch in batches:
+            # Texts become Python strings one at a time: a batch may hold thousands of long ones.
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                packer.add(doc, words.ids(text.as_py() or "") + end)
+                if len(packer.done) >= READY:
                     yield ready()
         packer.close()
         yield ready()
 
-    # Ids travel as text: pandas would turn a column with a missing number into floats.
-    return (docs.select(F.col("doc_id").cast("string"), "text")
-            .mapInPandas(run, "doc_id string, start long, length long, ids binary, doc_tokens long, "
-                              "sequence_id long, offset long")
-            .withColumn("doc_id", F.col("doc_id").cast("long")))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -63,6 +63,19 @@ def test_repeated_lines(spark, docs, rows, batches, fan_in):
         assert (found[i].kept_text, found[i].n_lines, found[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_a_later_session_knows_the_lines_of_earlier_ones(spark, docs):
+    def kept(found):
+        return {(r.row.doc_id, r.kept_text) for r in found.collect()}
+
+    folder = new_work_dir(spark, "test-runs")
+    once = kept(line_runs.without_repeated_lines(docs, line_runs.LineRuns(spark, new_work_dir(spark, "test-runs"))))
+    middle = docs.selectExpr("percentile_approx(doc_id, 0.5)").first()[0]
+    steps = set()
+    for part, batches in ((docs.where(f"doc_id <= {middle}"), 3), (docs.where(f"doc_id > {middle}"), 1)):
+        steps |= kept(line_runs.without_repeated_lines(part, line_runs.LineRuns(spark, folder), batches=batches))
+    assert steps == once
+
+
 def test_repeated_lines_of_nothing(spark, no_docs):
     runs = line_runs.LineRuns(spark, new_work_dir(spark, "test-runs"))
     assert line_runs.without_repeated_lines(no_docs, runs).count() == 0

@@ -25,6 +25,34 @@ def test_packing_is_a_round_trip_without_padding(docs, rows, window):
         assert total <= window and total & (total - 1) == 0
 
 
+def test_a_task_with_many_open_windows_keeps_to_the_rule():
+    packer = window_packing.Packer(window=64, max_open=8)
+    sizes = [33 + i % 7 for i in range(200)] + [64, 130, 1]
+    for i, size in enumerate(sizes):
+        packer.add(i, np.arange(size, dtype="<u4").tobytes())
+        assert packer.n_open == packer.counts.sum() == sum(map(len, packer.open.values())) < 8
+    packer.close()
+    found: dict[int, dict[int, bytes]] = {}
+    room: dict[int, int] = {}
+    for doc, start, length, ids, total, sequence, offset in packer.done:
+        assert total == sizes[doc] and offset == room.get(sequence, 0)
+        found.setdefault(doc, {})[start] = ids
+        room[sequence] = offset + length
+    for i, size in enumerate(sizes):
+        assert b"".join(found[i][k] for k in sorted(found[i])) == np.arange(size, dtype="<u4").tobytes()
+    assert all(n == 64 or n & (n - 1) == 0 for n in room.values()) and sum(n < 64 for n in room.values()) < 7
+
+
+def test_mix_is_the_same_for_other_partitions_and_repeated_ids(spark):
+    # Made-up texts; every id names three different documents.
+    rows = [(i % 50, "w " * (1 + i * 7 % 90) + str(i), "ab"[i % 2]) for i in range(150)] + [(None, "w " * 40, "a")] * 3
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [source_mix.SourceMix(df.repartition(n, "text"), block_words=32) for n in (1, 5)]
+    first, second = (sorted(map(str, m.documents.join(m.taken().drop("doc_id"), "number", "left")
+                                .select("doc_id", "size", "source_size", "taken").collect())) for m in mixes)
+    assert first == second
+
+
 def test_words_and_whole_texts_have_the_same_ids():
     words = window_packing.WordIds(os.path.join(os.environ["TOKENIZER_DIR"], window_packing.TOKENIZER_FILE))
     for text in ["It's DON'T! 'start' a--b 12,5 x_y", "Éa é́ ΑΣ. İx y\x1cz", "中文 words 🙂", "a\tb\n\nc  d", ""]:
