@@ -34,8 +34,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_OPEN = 4096
 #: Pieces a task hands on at a time.
 READY = 500
-#: Words whose ids a Python worker remembers, from one task to the next.
-MAX_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers, from one task to the next. Words with punctuation
+#: behind them are put together from the two parts each time, which saves a third of the memory.
+MAX_WORDS = 600_000
 #: Texts of only these characters mean the same to the tokenizer word by word: no space
 #: or letter here is treated differently by Python and by the tokenizer's normaliser.
 PLAIN = r"[\t-\r\x20-\x7e\xa1-įĲ-ɏ]*+"
@@ -60,9 +61,8 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)
         if letters and letters != word and letters.isalpha():
-            ids = self[letters] + self[word[len(letters):]]
-        else:
-            ids = self.encoded(word)
+            return self[letters] + self[word[len(letters):]]
+        ids = self.encoded(word)
         if len(self) >= MAX_WORDS:
             self.clear()
         self[word] = ids
