@@ -10,6 +10,7 @@ two, which need no padding.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import string
 import struct
@@ -91,6 +92,14 @@ def worker_words(path: str) -> WordIds:
     return vars(kept)[path]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: an idle Python worker would keep it while others need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 class Packer:
     """Packs documents into windows; finished pieces gather in ``done``.
 
@@ -217,6 +226,8 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
                     yield ready()
         packer.close()
         yield ready()
+        batch = text = None
+        give_back_memory()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
