@@ -89,3 +89,11 @@ def test_hot_key_changes(spark):
     hrs = [100 + (i // 2) % 4 for i in range(200)]
     expected = [("INSERT", float(hrs[0]))] + [("MODIFY", float(hrs[i])) for i in range(1, 200) if hrs[i] != hrs[i - 1]]
     assert [(r.event_name, r.hr) for r in feed] == expected
+
+
+def test_previous_writes_are_found_without_a_table_of_keys(spark, sf001):
+    # Nearly every key is written once, so such a table would grow with the input and be broadcast.
+    valid = TM.valid_vitals(spark.read.parquet(f"{sf001}/vitals_messages.parquet").distinct())
+    changes = TM.derive_changes(valid)
+    assert changes.count() > 0
+    assert "Join" not in changes._jdf.queryExecution().executedPlan().toString()
