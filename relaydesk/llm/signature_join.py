@@ -6,7 +6,9 @@ only one of them goes on. Then:
 1. Every set is sorted by one global order, rare shingles first. Two sets that are similar
    enough must share a known number of shingles in a short leading part, so documents
    whose leading shingles hardly occur elsewhere drop out, and the others form families
-   that share such shingles. No similar pair is ever split.
+   that share such shingles. Similar sets are also of similar size, so families are formed
+   in each range of sizes by itself, and ranges overlap: a passage that texts of all lengths
+   quote does not make one family of them. No similar pair is ever split.
 2. In each family a signature tree is built: its nodes hold the OR of their documents'
    shingle bitmaps and the range of their set sizes. A traversal of the tree against
    itself skips node pairs whose largest possible overlap is too small, and pairs that are
@@ -19,6 +21,7 @@ of copies are never listed.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -216,6 +219,36 @@ def connected(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return answer
 
 
+def families(shared: DataFrame, percent: int) -> DataFrame:
+    """``doc_id`` and ``family`` of the documents that may be similar to another one, which is
+    then in a family with it. A document can be in two families.
+
+    ``shared`` has a row for each leading ``shingle`` of a document (``first_id``,
+    ``n_shingles``) that others have too.
+    """
+    # Sizes of similar sets lie in the same or in neighbouring steps of this width; the addition is
+    # for rounding. Range r finds the pairs with a set in step r and the other in step r or r - 1,
+    # so a shingle counts there only if a set in step r has it.
+    size = F.col("n_shingles")
+    step = F.floor(F.log(size) / (math.log(100 / percent) + 0.001))
+    ranged = shared.withColumn("range", F.explode(F.array(step, step + 1)))
+    often = (ranged.groupBy("range", "shingle")
+             .agg(F.min("first_id").alias("low"), F.max("first_id").alias("high"), F.max(step).alias("top"))
+             .where("low <> high AND top = range").select("range", "shingle"))
+    ranged = stored(ranged.join(often, ["range", "shingle"]), "ranged-shingles")
+    least = F.floor((size * percent + 99) / 100)
+    enough = (ranged.groupBy("range", "first_id", "n_shingles").count()
+              .where(F.col("count") >= F.greatest(F.lit(1), F.floor(least * EXTRA_PERCENT / 100)))
+              .select("range", "first_id").distinct())
+    alike = stored(ranged.join(enough, ["range", "first_id"]), "alike")
+    # A document is a node of its own in each range. Nodes with equal hashes only share a family.
+    nodes = alike.withColumn("node", F.xxhash64("range", "first_id"))
+    hubs = nodes.groupBy("range", "shingle").agg(F.min("node").alias("a"))
+    found = components(nodes.join(hubs, ["range", "shingle"]).select("a", F.col("node").alias("b")))
+    return stored(nodes.select("node", F.col("first_id").alias("doc_id")).distinct().join(found, "node")
+                  .select("doc_id", F.col("component").alias("family")).distinct(), "families")
+
+
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per row of ``docs`` (``doc_id`` and the whole ``text`` are used): ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest id that can be reached over pairs with
@@ -254,17 +287,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     often = leading.groupBy("shingle").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where(
         "low <> high").select("shingle")
     shared = stored(leading.join(often, "shingle"), "shared-shingles")
-    least = F.floor((size * percent + 99) / 100)
-    enough = (shared.groupBy("first_id", "n_shingles").count()
-              .where(F.col("count") >= F.greatest(F.lit(1), F.floor(least * EXTRA_PERCENT / 100))).select("first_id"))
-    alike = stored(shared.join(enough, "first_id"), "alike")
-    hubs = alike.groupBy("shingle").agg(F.min("first_id").alias("a"))
-    families = stored(components(alike.join(hubs, "shingle").select("a", F.col("first_id").alias("b")))
-                      .select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "families")
+    places = families(shared, percent)
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "family": rows["family"],
+            yield pd.DataFrame({"doc_id": rows["doc_id"],
                                 "shingles": [shingle_set(t, words).tobytes() for t in rows["text"]]})
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
@@ -273,11 +300,13 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         first = connected([np.frombuffer(s, np.uint64) for s in rows["shingles"]], percent)
         return pd.DataFrame({"a": ids[first], "b": ids})
 
-    members = stored(texts.join(families, "doc_id").mapInPandas(sets, "doc_id long, family long, shingles binary"), "sets")
-    blocks = members.groupBy("family").agg(
-        F.ceil(F.sum(F.octet_length("shingles")) / (8 * BLOCK_SHINGLES)).alias("blocks"))
+    members = stored(texts.join(places.select("doc_id").distinct(), "doc_id")
+                     .mapInPandas(sets, "doc_id long, shingles binary"), "sets")
+    lengths = members.select("doc_id", F.octet_length("shingles").alias("length"))
+    blocks = lengths.join(places, "doc_id").groupBy("family").agg(
+        F.ceil(F.sum("length") / (8 * BLOCK_SHINGLES)).alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    tasks = (members.join(blocks, "family").withColumn("own", own)
+    tasks = (members.join(places.join(blocks, "family"), "doc_id").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select("family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
                      "doc_id", "shingles")

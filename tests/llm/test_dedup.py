@@ -107,6 +107,17 @@ def test_shingles_are_counted_over_all_documents(spark):
     assert (ranks > 0).sum() < 10
 
 
+def test_a_passage_in_texts_of_all_lengths_makes_no_family(spark):
+    # Texts of 40 to 640 shingles quote the same 30; only those of 100 and 110 are of similar size.
+    sizes = {1: 40, 2: 100, 3: 110, 4: 200, 5: 320, 6: 640}
+    shared = spark.createDataFrame([(shingle, doc, n) for doc, n in sizes.items() for shingle in range(30)],
+                                   "shingle long, first_id long, n_shingles int")
+    found = {}
+    for row in signature_join.families(shared, 85).collect():
+        found.setdefault(row.family, set()).add(row.doc_id)
+    assert list(found.values()) == [{2, 3}]
+
+
 def test_similar_documents_of_nothing(no_docs):
     assert signature_join.similar_documents(no_docs).count() == 0
 
