@@ -91,9 +91,9 @@ def test_hot_key_changes(spark):
     assert [(r.event_name, r.hr) for r in feed] == expected
 
 
-def test_previous_writes_are_found_without_a_table_of_keys(spark, sf001):
+def test_previous_writes_are_found_without_a_table_of_keys(spark):
     # Nearly every key is written once, so such a table would grow with the input and be broadcast.
-    valid = TM.valid_vitals(spark.read.parquet(f"{sf001}/vitals_messages.parquet").distinct())
-    changes = TM.derive_changes(valid)
-    assert changes.count() > 0
-    assert "Join" not in changes._jdf.queryExecution().executedPlan().toString()
+    rows = [(f"m{i}", i, 0, T, 1, '{"athlete":"A%d","timestamp":"t","hr":%d,"pace":5}' % (i % 90, i)) for i in range(100)]
+    features = TM.reading_features(TM.change_feed(table_df(spark, "vitals_messages", rows)))
+    assert sorted(r.batch_id for r in features.collect()) == list(range(90))
+    assert "Join" not in features._jdf.queryExecution().executedPlan().toString()
