@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaydesk.llm.components import components
-from relaydesk.llm.shared import stored
+from relaydesk.llm.shared import outcome, stored
 
 # Tasks carry this module's code, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -139,7 +139,8 @@ def shingle_ranks(texts: DataFrame, words: int) -> np.ndarray:
 
     layout = "part long, counts binary"
     total = np.zeros((parts, PART_SLOTS), np.int64)
-    for row in texts.select("text").mapInPandas(count, layout).repartition("part").mapInPandas(add, layout).collect():
+    sums = texts.select("text").mapInPandas(count, layout).repartition("part").mapInPandas(add, layout)
+    for row in stored(sums, "shingle-counts").collect():
         total[row["part"]] = np.frombuffer(row["counts"], np.int64)
     above = total.ravel() - int(np.median(total))
     return np.where(above >= FREQUENT, np.log2(np.maximum(above, 1)), 0).astype(np.uint8)
@@ -258,7 +259,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     id are linked with each other's partners. A row without an id belongs to the component
     of the documents with an equal set, or to none (null).
     """
-    spark, size = docs.sparkSession, F.col("n_shingles")
+    return outcome(lambda: _joined(docs, words, percent), "similar-documents")
+
+
+def _joined(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    size = F.col("n_shingles")
     texts = docs.select("doc_id", "text")
     ranks = shingle_ranks(texts, words)
 
@@ -284,8 +289,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     # Leading shingles that at least two documents have, and the documents with enough of them.
     leading = kept.select("first_id", "n_shingles", F.explode("leading").alias("shingle"))
-    often = leading.groupBy("shingle").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where(
-        "low <> high").select("shingle")
+    often = leading.groupBy("shingle").count().where("count > 1").select("shingle")
     shared = stored(leading.join(often, "shingle"), "shared-shingles")
     places = families(shared, percent)
 
